@@ -44,12 +44,15 @@ def rows_of_spark(df):
 
 def rows_of_sql(folder, sql):
     con = duck(folder)
-    return sorted((tuple(_norm(v) for v in r) for r in con.execute(sql).fetchall()), key=_key)
+    cur = con.execute(sql)
+    names = [d[0] for d in cur.description]
+    return names, sorted((tuple(_norm(v) for v in r) for r in cur.fetchall()), key=_key)
 
 
 def assert_same(df, folder, sql, tol=1e-6):
     got = rows_of_spark(df)
-    want = rows_of_sql(folder, sql)
+    names, want = rows_of_sql(folder, sql)
+    assert df.columns == names, f"columns {df.columns} != {names}"
     assert len(got) == len(want), f"row count {len(got)} != {len(want)}"
     for g, w in zip(got, want):
         assert len(g) == len(w)

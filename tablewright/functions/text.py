@@ -32,7 +32,7 @@ def number_list_stats(text: Column, sep: str = ",") -> tuple[Column, Column]:
 
     Empty or NULL text, or text without a number, gives (0, 0).
     """
-    parts = F.transform(F.split(F.coalesce(text, F.lit("")), sep), lambda p: F.try_cast(F.trim(p), "double"))
+    parts = F.transform(F.split(F.coalesce(text, F.lit("")), sep), lambda p: F.trim(p).try_cast("double"))
     numbers = F.filter(parts, lambda x: x.isNotNull() & ~F.isnan(x))
     count = F.size(numbers)
     total = F.aggregate(numbers, F.lit(0.0), lambda acc, x: acc + x)

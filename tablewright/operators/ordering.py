@@ -100,3 +100,18 @@ def top_k_with_ties(df: DataFrame, value: str, k: int) -> DataFrame:
         .scalar()
     )
     return df.where(F.col(value) >= kth)
+
+
+def position_within_group(df: DataFrame, group: str, order: Sequence[Column | str], name: str = "pos") -> DataFrame:
+    """1-based position of each row inside its ``group`` following ``order``.
+
+    Rows are numbered once over the whole table ordered by (group, order) with
+    range partitions, then each group's starting offset is subtracted. A group
+    holding most of the rows is therefore spread over many tasks instead of
+    landing in one window partition.
+    """
+    numbered = global_row_number(df, [F.col(group).asc_nulls_first(), *_as_columns(order)], "_tw_global")
+    starts = numbered.groupBy(group).agg(F.min("_tw_global").alias("_tw_start"))
+    return numbered.join(starts, group).withColumn(
+        name, F.col("_tw_global") - F.col("_tw_start") + F.lit(1)
+    ).drop("_tw_global", "_tw_start")

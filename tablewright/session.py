@@ -62,3 +62,10 @@ def output_path(spark: SparkSession, *parts: str) -> str:
 def run_folder(spark: SparkSession, job: str) -> str:
     """A new, never reused folder for one run of ``job``."""
     return output_path(spark, "runs", job, uuid.uuid4().hex)
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its file system (local, HDFS or object store)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)

@@ -10,6 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pyspark.sql import functions as F
+
 from tablewright.session import read_table, run_folder
 from tablewright.streaming import frames as fs
 from tablewright.streaming.replay import arrival_chunks, replay
@@ -66,3 +68,38 @@ def frame_stream_progress_job(spark, folder):
     return fs.progress_result(spark, root)
 
 
+
+
+def frame_detect_masks(spark: SparkSession, folder: str, network_path: str | None) -> DataFrame:
+    """Detections for every distinct decodable frame of the feed."""
+    from tablewright.streaming.detect import score_frames
+
+    decoded = fs.decode_frames(_feed(spark, folder).dropDuplicates(["msg_id"]))
+    return score_frames(decoded.where(F.col("status") == "ok"), network_path)
+
+
+def frame_detect_masks_job(spark, folder):
+    """Train the mask network on the labelled images, save it, then score the frames."""
+    from tablewright.plans.images.learn import train_and_save_network
+    from tablewright.session import output_path
+
+    path = output_path(spark, "mask_network")
+    train_and_save_network(read_table(spark, folder, "image_samples"), path)
+    return frame_detect_masks(spark, folder, path)
+
+
+def frame_swap_model_job(spark, folder):
+    """Score the stream while version 2 of the mask network is published halfway."""
+    from tablewright.plans.images.learn import train_and_save_network
+    from tablewright.streaming.models import publish, swap_scoring_result, swap_scoring_stream
+
+    images = read_table(spark, folder, "image_samples")
+    schema, chunks, root, landing = _landed(spark, folder, "frames_swap")
+    registry = f"{root}/models"
+    publish(registry, 1, lambda path: train_and_save_network(images, path, seed=1))
+    replay(chunks, landing, 0, N_FILES // 2 - 1)
+    swap_scoring_stream(spark, landing, schema, root, registry)
+    publish(registry, 2, lambda path: train_and_save_network(images, path, seed=2))
+    replay(chunks, landing, N_FILES // 2)
+    swap_scoring_stream(spark, landing, schema, root, registry)
+    return swap_scoring_result(spark, root)

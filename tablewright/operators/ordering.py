@@ -115,3 +115,33 @@ def position_within_group(df: DataFrame, group: str, order: Sequence[Column | st
     return numbered.join(starts, group).withColumn(
         name, F.col("_tw_global") - F.col("_tw_start") + F.lit(1)
     ).drop("_tw_global", "_tw_start")
+
+
+def global_running_sum(
+    df: DataFrame, order: Sequence[Column | str], value: str, name: str = "running", num_partitions: int | None = None
+) -> DataFrame:
+    """Add ``name`` = sum of ``value`` over all rows up to and including this one in ``order``.
+
+    Like ``global_row_number``: rows are range-partitioned once (fixed by a
+    reliable checkpoint), summed inside each range by a window over that range
+    only, and the totals of earlier ranges are added from a broadcast table
+    with one row per range. ``order`` must be a total order.
+    """
+    spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
+    cols = _as_columns(order)
+    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(n, *cols).withColumn(_PART, F.spark_partition_id()).checkpoint(eager=True)
+    before = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (
+        ranged.groupBy(_PART)
+        .agg(F.sum(value).alias("_tw_total"))
+        .withColumn("_tw_offset", F.coalesce(F.sum("_tw_total").over(before), F.lit(0)))
+        .select(_PART, "_tw_offset")
+    )
+    within = Window.partitionBy(_PART).orderBy(*cols).rowsBetween(Window.unboundedPreceding, 0)
+    return (
+        ranged.join(F.broadcast(offsets), _PART)
+        .withColumn(name, F.col("_tw_offset") + F.sum(value).over(within))
+        .drop(_PART, "_tw_offset")
+    )

@@ -8,6 +8,8 @@ also shows that a restart neither loses nor repeats rows.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 
 from pyspark.sql import functions as F
@@ -16,7 +18,10 @@ from tablewright.session import read_table, run_folder
 from tablewright.streaming import frames as fs
 from tablewright.streaming.replay import arrival_chunks, replay
 
-N_FILES = 8
+# At least this many landing files, and more as the feed grows, so that each
+# micro-batch (two files) stays bounded.
+MIN_FILES = 8
+ROWS_PER_FILE = 100_000
 
 
 def _feed(spark: SparkSession, folder: str) -> DataFrame:
@@ -26,8 +31,9 @@ def _feed(spark: SparkSession, folder: str) -> DataFrame:
 def _landed(spark: SparkSession, folder: str, job: str):
     feed = _feed(spark, folder)
     root = run_folder(spark, job)
-    chunks = arrival_chunks(feed, ["received_at", "msg_id"], N_FILES)
-    return feed.schema, chunks, root, f"{root}/landing"
+    n_files = max(MIN_FILES, math.ceil(feed.count() / ROWS_PER_FILE))
+    chunks = arrival_chunks(feed, ["received_at", "msg_id"], n_files)
+    return feed.schema, chunks, root, f"{root}/landing", n_files
 
 
 def frame_pad_boxes_job(spark, folder):
@@ -35,8 +41,8 @@ def frame_pad_boxes_job(spark, folder):
 
 
 def run_ingest(spark: SparkSession, folder: str, job: str = "frames_ingest") -> str:
-    schema, chunks, root, landing = _landed(spark, folder, job)
-    half = N_FILES // 2
+    schema, chunks, root, landing, n_files = _landed(spark, folder, job)
+    half = n_files // 2
     replay(chunks, landing, 0, half - 1)
     fs.ingest_frames(spark, landing, schema, root)
     replay(chunks, landing, half)
@@ -53,17 +59,17 @@ def frame_dead_letters_job(spark, folder):
 
 
 def frame_stream_throttle_job(spark, folder):
-    schema, chunks, root, landing = _landed(spark, folder, "frames_throttle")
+    schema, chunks, root, landing, _ = _landed(spark, folder, "frames_throttle")
     replay(chunks, landing)
     fs.throttle_frames(spark, landing, schema, root)
     return fs.throttle_result(spark, root)
 
 
 def frame_stream_progress_job(spark, folder):
-    schema, chunks, root, landing = _landed(spark, folder, "frames_progress")
-    replay(chunks, landing, 0, N_FILES // 2 - 1)
+    schema, chunks, root, landing, n_files = _landed(spark, folder, "frames_progress")
+    replay(chunks, landing, 0, n_files // 2 - 1)
     fs.progress_frames(spark, landing, schema, root)
-    replay(chunks, landing, N_FILES // 2)
+    replay(chunks, landing, n_files // 2)
     fs.progress_frames(spark, landing, schema, root)
     return fs.progress_result(spark, root)
 
@@ -94,12 +100,12 @@ def frame_swap_model_job(spark, folder):
     from tablewright.streaming.models import publish, swap_scoring_result, swap_scoring_stream
 
     images = read_table(spark, folder, "image_samples")
-    schema, chunks, root, landing = _landed(spark, folder, "frames_swap")
+    schema, chunks, root, landing, n_files = _landed(spark, folder, "frames_swap")
     registry = f"{root}/models"
     publish(registry, 1, lambda path: train_and_save_network(images, path, seed=1))
-    replay(chunks, landing, 0, N_FILES // 2 - 1)
+    replay(chunks, landing, 0, n_files // 2 - 1)
     swap_scoring_stream(spark, landing, schema, root, registry)
     publish(registry, 2, lambda path: train_and_save_network(images, path, seed=2))
-    replay(chunks, landing, N_FILES // 2)
+    replay(chunks, landing, n_files // 2)
     swap_scoring_stream(spark, landing, schema, root, registry)
     return swap_scoring_result(spark, root)

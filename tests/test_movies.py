@@ -44,3 +44,16 @@ def test_duplicate_movie_ids_refused(spark):
     movies = spark.createDataFrame([(1, "a", "x"), (1, "b", "y")], "movie_id long, title string, genres string")
     with pytest.raises(warehouse.DuplicateKeyError):
         warehouse.require_unique(movies, "movie_id")
+
+
+def test_global_running_sum_matches_cumulative(spark):
+    from pyspark.sql import functions as F
+
+    from tablewright.operators.ordering import global_running_sum
+
+    df = spark.range(0, 3000, 1, 5).select(((F.col("id") * 7919) % 3000).alias("k"), (F.col("id") % 7).alias("v"))
+    rows = {r.k: (r.v, r.running) for r in global_running_sum(df, ["k"], "v", num_partitions=4).collect()}
+    total = 0
+    for k in range(3000):
+        total += rows[k][0]
+        assert rows[k][1] == total

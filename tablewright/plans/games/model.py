@@ -11,6 +11,7 @@ on every labelled game.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.ml.feature import VectorAssembler
@@ -48,6 +49,8 @@ class BoostSettings:
     # Rows a leaf must hold: the boosting library's usual default of 20.
     min_rows_per_leaf: int = 20
     seed: int = 7
+    # Training rows per partition; small training sets fit in one task.
+    rows_per_partition: int = 200_000
 
 
 def tfidf_vectors(weights: DataFrame) -> tuple[DataFrame, int]:
@@ -92,6 +95,12 @@ def _regressor(s: BoostSettings, rounds: int) -> GBTRegressor:
     )
 
 
+def sized(df: DataFrame, s: BoostSettings) -> DataFrame:
+    """``df`` in partitions of about ``rows_per_partition`` rows, kept for the fitting passes."""
+    n = df.count()
+    return df.repartition(max(1, math.ceil(n / s.rows_per_partition))).persist()
+
+
 def best_round(train: DataFrame, validation: DataFrame, s: BoostSettings) -> tuple[int, GBTRegressionModel]:
     """Rounds with the lowest validation RMSE, grown until ``patience`` rounds bring no gain.
 
@@ -101,11 +110,13 @@ def best_round(train: DataFrame, validation: DataFrame, s: BoostSettings) -> tup
     best number of rounds and the last model fitted on ``train``.
     """
     rounds = min(s.patience + 1, s.max_rounds)
+    train = sized(train, s)
     while True:
         model = _regressor(s, rounds).fit(train)
         losses = model.evaluateEachIteration(validation, "squared")
         best = min(range(len(losses)), key=lambda i: (losses[i], i)) + 1
         if rounds >= s.max_rounds or rounds - best >= s.patience:
+            train.unpersist()
             return best, model
         rounds = min(best + s.patience, s.max_rounds)
 
@@ -125,7 +136,9 @@ def fit_rating_model(games: DataFrame, s: BoostSettings | None = None) -> Rating
     train = known.where(F.col("split") == "train")
     validation = known.where(F.col("split") == "validation")
     rounds, _ = best_round(train, validation, s)
-    final = _regressor(s, rounds).fit(known)
+    everything = sized(known, s)
+    final = _regressor(s, rounds).fit(everything)
+    everything.unpersist()
     return RatingModel(rounds, final, table)
 
 
@@ -137,10 +150,13 @@ def predict(model, table: DataFrame, name: str = "rating") -> DataFrame:
 def game_rating_model(spark: SparkSession, games: DataFrame, root: str, s: BoostSettings | None = None) -> DataFrame:
     """Predict unlabelled games' ratings; write them as header CSV and save the model."""
     fitted = fit_rating_model(games, s)
-    unlabelled = fitted.table.where(F.col("label").isNull())
-    ratings = predict(fitted.model, unlabelled)
-    fitted.model.write().overwrite().save(f"{root}/model")
-    write_header_csv(ratings, f"{root}/predictions_csv")
+    try:
+        unlabelled = fitted.table.where(F.col("label").isNull())
+        ratings = predict(fitted.model, unlabelled)
+        fitted.model.write().overwrite().save(f"{root}/model")
+        write_header_csv(ratings, f"{root}/predictions_csv")
+    finally:
+        fitted.table.unpersist()
     return spark.read.option("header", "true").schema("id bigint, rating double").csv(f"{root}/predictions_csv")
 
 
@@ -148,32 +164,41 @@ def game_rating_rmse(games: DataFrame, s: BoostSettings | None = None) -> DataFr
     """Validation RMSE of the model fitted on the training side, against the training mean."""
     s = s or BoostSettings()
     table = model_table(games).persist()
-    known = holdout_split(table.where(F.col("label").isNotNull()))
-    train = known.where(F.col("split") == "train")
-    validation = known.where(F.col("split") == "validation")
-    rounds, _ = best_round(train, validation, s)
-    model = _regressor(s, rounds).fit(train)
-    mean = train.agg(F.avg("label")).first()[0]
-    scored = model.transform(validation).select(
-        "label", clip(F.col("prediction"), 0.0, 5.0).alias("pred")
-    )
-    return scored.agg(
-        F.count(F.lit(1)).alias("n"),
-        F.sqrt(F.avg(F.pow(F.col("label") - F.col("pred"), 2))).alias("model_rmse"),
-        F.sqrt(F.avg(F.pow(F.col("label") - F.lit(mean), 2))).alias("baseline_rmse"),
-    )
+    try:
+        known = holdout_split(table.where(F.col("label").isNotNull()))
+        train = known.where(F.col("split") == "train")
+        validation = known.where(F.col("split") == "validation")
+        rounds, _ = best_round(train, validation, s)
+        fit_rows = sized(train, s)
+        model = _regressor(s, rounds).fit(fit_rows)
+        fit_rows.unpersist()
+        mean = train.agg(F.avg("label")).first()[0]
+        scored = model.transform(validation).select("label", clip(F.col("prediction"), 0.0, 5.0).alias("pred"))
+        row = scored.agg(
+            F.count(F.lit(1)).alias("n"),
+            F.sqrt(F.avg(F.pow(F.col("label") - F.col("pred"), 2))).alias("model_rmse"),
+            F.sqrt(F.avg(F.pow(F.col("label") - F.lit(mean), 2))).alias("baseline_rmse"),
+        ).first()
+    finally:
+        table.unpersist()
+    # One row of three figures, built from the collected aggregate.
+    return games.sparkSession.createDataFrame([tuple(row)], "n bigint, model_rmse double, baseline_rmse double")
 
 
 def game_model_reload_score(spark: SparkSession, games: DataFrame, root: str, s: BoostSettings | None = None) -> DataFrame:
     """Score unlabelled games before saving and after reloading the saved model."""
     fitted = fit_rating_model(games, s)
-    unlabelled = fitted.table.where(F.col("label").isNull())
-    path = f"{root}/model"
-    fitted.model.write().overwrite().save(path)
-    reloaded = GBTRegressionModel.load(path)
-    before = predict(fitted.model, unlabelled, "rating")
-    after = predict(reloaded, unlabelled, "reloaded_rating")
-    return before.join(after, "id")
+    try:
+        unlabelled = fitted.table.where(F.col("label").isNull())
+        path = f"{root}/model"
+        fitted.model.write().overwrite().save(path)
+        reloaded = GBTRegressionModel.load(path)
+        before = predict(fitted.model, unlabelled, "rating")
+        after = predict(reloaded, unlabelled, "reloaded_rating")
+        before.join(after, "id").write.mode("overwrite").parquet(f"{root}/scores")
+    finally:
+        fitted.table.unpersist()
+    return spark.read.parquet(f"{root}/scores")
 
 
 def game_rating_model_job(spark, folder):

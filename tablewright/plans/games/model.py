@@ -51,6 +51,9 @@ class BoostSettings:
     seed: int = 7
     # Training rows per partition; small training sets fit in one task.
     rows_per_partition: int = 200_000
+    # Rounds between reliable checkpoints of the boosting state: a lost
+    # executor recomputes at most this many rounds.
+    checkpoint_interval: int = 50
 
 
 def tfidf_vectors(weights: DataFrame) -> tuple[DataFrame, int]:
@@ -92,6 +95,7 @@ def _regressor(s: BoostSettings, rounds: int) -> GBTRegressor:
     return GBTRegressor(
         featuresCol="features", labelCol="label", maxIter=rounds, stepSize=s.step_size, maxDepth=s.max_depth,
         subsamplingRate=s.subsampling_rate, minInstancesPerNode=s.min_rows_per_leaf, seed=s.seed,
+        checkpointInterval=s.checkpoint_interval,
     )
 
 

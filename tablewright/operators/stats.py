@@ -1,8 +1,10 @@
-"""Column statistics computed in one aggregation pass and returned in long form.
+"""Column statistics returned in long form.
 
-Each operator builds all of its aggregates into a single ``agg`` (partial
-aggregation on every task, one small final merge) and then unpivots the one
-result row with ``inline``.
+Profiles and descriptions build all of their aggregates into a single ``agg``
+(partial aggregation on every task, one small final merge) and unpivot the one
+result row with ``inline``. Correlations and kernel densities instead emit a
+fixed number of entries per row or per distinct value and aggregate per entry,
+which keeps each aggregation small.
 """
 
 from __future__ import annotations
@@ -10,14 +12,10 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def _safe(name: str) -> str:
-    return name.replace(".", "_")
-
-
 def null_profile(df: DataFrame) -> DataFrame:
     """Per column: the table's row count and the column's NULL count."""
     aggs = [F.count(F.lit(1)).alias("_rows")]
@@ -65,33 +63,23 @@ def correlation_pairs(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Pearson correlation for every ordered pair of ``cols``, pairwise complete.
 
     ``corr`` is NULL with fewer than two complete rows or a constant column;
-    ``n`` counts the complete rows. Each unordered pair is aggregated once.
+    ``n`` counts the complete rows. Each row emits one entry per unordered pair
+    (a fixed number), aggregated per pair with map-side combining, so the plan
+    stays a small aggregation however many columns are paired.
     """
-    aggs = []
-    for i, a in enumerate(cols):
-        for j in range(i, len(cols)):
-            b = cols[j]
-            x, y = F.col(a).cast("double"), F.col(b).cast("double")
-            aggs += [
-                F.regr_sxy(y, x).alias(f"sxy_{i}_{j}"),
-                F.regr_sxx(y, x).alias(f"sxx_{i}_{j}"),
-                F.regr_syy(y, x).alias(f"syy_{i}_{j}"),
-                F.regr_count(y, x).alias(f"n_{i}_{j}"),
-            ]
-    one = df.agg(*aggs)
-    structs = []
-    for i, a in enumerate(cols):
-        for j, b in enumerate(cols):
-            lo, hi = min(i, j), max(i, j)
-            sxx, syy = F.col(f"sxx_{lo}_{hi}"), F.col(f"syy_{lo}_{hi}")
-            corr = F.when(
-                (F.col(f"n_{lo}_{hi}") >= 2) & (sxx > 0) & (syy > 0),
-                F.col(f"sxy_{lo}_{hi}") / F.sqrt(sxx * syy),
-            )
-            structs.append(
-                F.struct(F.lit(a).alias("x"), F.lit(b).alias("y"), corr.alias("corr"), F.col(f"n_{lo}_{hi}").alias("n"))
-            )
-    return one.select(F.inline(F.array(*structs)))
+    pairs = [(a, cols[j]) for i, a in enumerate(cols) for j in range(i, len(cols))]
+    entries = F.array(*[
+        F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"), F.col(a).cast("double").alias("x"), F.col(b).cast("double").alias("y"))
+        for a, b in pairs
+    ])
+    stats = df.select(F.inline(entries)).groupBy("a", "b").agg(
+        F.regr_sxy("y", "x").alias("sxy"), F.regr_sxx("y", "x").alias("sxx"),
+        F.regr_syy("y", "x").alias("syy"), F.regr_count("y", "x").alias("n"),
+    )
+    corr = F.when((F.col("n") >= 2) & (F.col("sxx") > 0) & (F.col("syy") > 0), F.col("sxy") / F.sqrt(F.col("sxx") * F.col("syy")))
+    one_way = stats.select(F.col("a").alias("x"), F.col("b").alias("y"), corr.alias("corr"), "n")
+    mirrored = one_way.where(F.col("x") != F.col("y")).select(F.col("y").alias("x"), F.col("x").alias("y"), "corr", "n")
+    return one_way.unionByName(mirrored)
 
 
 def quantile_edges(df: DataFrame, cols: Sequence[str], qs: Sequence[float]) -> dict[str, list[float]]:
@@ -122,8 +110,9 @@ def equal_width_histogram(df: DataFrame, col: str, bins: int) -> DataFrame:
 def gaussian_kde(df: DataFrame, col: str, grid: Sequence[float]) -> DataFrame:
     """Gaussian kernel density on ``grid`` with Scott's bandwidth ``s * n^(-1/5)``.
 
-    Values are first counted per distinct value; every grid point is then one
-    weighted sum in a single aggregation, so the work is linear in the data.
+    Values are first counted per distinct value; each distinct value then adds
+    its weighted kernel at every grid point (a fixed number of points), summed
+    per grid point, so the work is linear in the number of distinct values.
     """
     vals = df.where(F.col(col).isNotNull()).select(F.col(col).cast("double").alias("v"))
     stats = vals.agg(F.count(F.lit(1)).alias("n"), F.stddev_samp("v").alias("s")).first()
@@ -134,13 +123,6 @@ def gaussian_kde(df: DataFrame, col: str, grid: Sequence[float]) -> DataFrame:
     h = s * n ** (-0.2)
     norm = 1.0 / (n * h * math.sqrt(2 * math.pi))
     weighted = vals.groupBy("v").agg(F.count(F.lit(1)).alias("w"))
-    sums: list[Column] = [
-        F.sum(F.col("w") * F.exp(-0.5 * F.pow((F.lit(float(x)) - F.col("v")) / F.lit(h), 2))).alias(f"d{i}")
-        for i, x in enumerate(grid)
-    ]
-    one = weighted.agg(*sums)
-    rows = F.array(*[
-        F.struct(F.lit(float(x)).alias("x"), (F.col(f"d{i}") * F.lit(norm)).alias("density"))
-        for i, x in enumerate(grid)
-    ])
-    return one.select(F.inline(rows))
+    points = weighted.select("v", "w", F.explode(F.array(*[F.lit(float(x)) for x in grid])).alias("x"))
+    kernel = F.col("w") * F.exp(-0.5 * F.pow((F.col("x") - F.col("v")) / F.lit(h), 2))
+    return points.groupBy("x").agg((F.sum(kernel) * F.lit(norm)).alias("density"))

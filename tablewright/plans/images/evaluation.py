@@ -9,7 +9,7 @@ from tablewright.operators import metrics
 from tablewright.operators.splits import first_per_group, stratified_split
 from tablewright.plans.images.ingest import accepted, class_folder
 from tablewright.plans.images.knn import knn_rows
-from tablewright.session import read_table
+from tablewright.session import read_table, run_folder
 
 
 def class_names(images: DataFrame):
@@ -18,8 +18,12 @@ def class_names(images: DataFrame):
 
 
 def _knn(spark: SparkSession, folder: str) -> tuple[DataFrame, object]:
+    """The kNN rows written once to a fresh folder and read back, so each metric
+    reads them instead of recomputing the neighbours."""
     images = read_table(spark, folder, "image_samples")
-    return knn_rows(images), class_names(images)
+    target = run_folder(spark, "image_knn")
+    knn_rows(images).write.parquet(target)
+    return spark.read.parquet(target), class_names(images)
 
 
 def binary_decision_job(spark, folder):

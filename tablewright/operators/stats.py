@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablewright.operators.quantiles import column_quantiles
+
 
 def null_profile(df: DataFrame) -> DataFrame:
     """Per column: the table's row count and the column's NULL count."""
@@ -29,7 +31,12 @@ def null_profile(df: DataFrame) -> DataFrame:
 
 
 def describe_columns(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Count, mean, sample std, min, quartiles (linear interpolation) and max per column."""
+    """Count, mean, sample std, min, quartiles (linear interpolation) and max per column.
+
+    Quartiles come from ``column_quantiles`` (distributed over distinct values);
+    the other figures from one aggregation.
+    """
+    quart = column_quantiles(df, cols, [0.25, 0.5, 0.75])
     aggs = []
     for i, c in enumerate(cols):
         x = F.col(c).cast("double")
@@ -38,7 +45,6 @@ def describe_columns(df: DataFrame, cols: Sequence[str]) -> DataFrame:
             F.avg(x).alias(f"mean{i}"),
             F.stddev_samp(x).alias(f"std{i}"),
             F.min(x).alias(f"min{i}"),
-            F.percentile(x, [0.25, 0.5, 0.75]).alias(f"q{i}"),
             F.max(x).alias(f"max{i}"),
         ]
     one = df.agg(*aggs)
@@ -49,9 +55,7 @@ def describe_columns(df: DataFrame, cols: Sequence[str]) -> DataFrame:
             F.col(f"mean{i}").alias("mean"),
             F.when(F.col(f"n{i}") >= 2, F.col(f"std{i}")).alias("std"),
             F.col(f"min{i}").alias("min"),
-            F.col(f"q{i}")[0].alias("p25"),
-            F.col(f"q{i}")[1].alias("p50"),
-            F.col(f"q{i}")[2].alias("p75"),
+            *[F.lit(quart[c][k]).cast("double").alias(name) for k, name in enumerate(("p25", "p50", "p75"))],
             F.col(f"max{i}").alias("max"),
         )
         for i, c in enumerate(cols)
@@ -83,9 +87,8 @@ def correlation_pairs(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 
 
 def quantile_edges(df: DataFrame, cols: Sequence[str], qs: Sequence[float]) -> dict[str, list[float]]:
-    """Exact quantiles (linear interpolation) of each column, fetched as one small row."""
-    row = df.agg(*[F.percentile(F.col(c).cast("double"), list(qs)).alias(f"q{i}") for i, c in enumerate(cols)]).first()
-    return {c: list(row[f"q{i}"]) for i, c in enumerate(cols)}
+    """Exact quantiles (linear interpolation) of each column, fetched as a small table."""
+    return column_quantiles(df, cols, qs)
 
 
 def equal_width_histogram(df: DataFrame, col: str, bins: int) -> DataFrame:

@@ -277,8 +277,8 @@ def discounted_low_rated(flat: DataFrame, min_discount: float = 15, max_rating:
 
 def overpriced_and_overstocked(flat: DataFrame, q: float = 0.75) -> DataFrame:
     """Products above the price quantile with rating below 3, and above the stock quantile."""
-    p_price = flat.agg(F.percentile("price", q)).scalar()
-    p_stock = flat.agg(F.percentile("stock", q)).scalar()
+    edges = quantile_edges(flat, ["price", "stock"], [q])
+    p_price, p_stock = F.lit(edges["price"][0]), F.lit(edges["stock"][0])
     cols = ["id", "title", "price", "rating", "stock"]
     over_priced = flat.where((F.col("price") > p_price) & (F.col("rating") < 3)).select(F.lit("overpriced").alias("kind"), *cols)
     over_stocked = flat.where(F.col("stock") > p_stock).select(F.lit("overstocked").alias("kind"), *cols)

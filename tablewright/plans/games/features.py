@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tablewright.functions.numeric import finite_or_null
 from tablewright.functions.text import number_list_stats, text_length, token_count
 from tablewright.operators.ordering import global_row_number
+from tablewright.operators.quantiles import column_quantiles
 from tablewright.session import read_table
 
 FEATURES = (
@@ -111,9 +112,9 @@ def description_tfidf(games: DataFrame, max_features: int = 300, stop_words: Seq
 
 def impute_median(features: DataFrame, fit_on: DataFrame, columns: Sequence[str] = FEATURES) -> DataFrame:
     """Fill NULL features with the column median over ``fit_on`` (mean of the two middle values)."""
-    medians = fit_on.agg(*[F.median(F.col(c).cast("double")).alias(c) for c in columns]).first()
+    medians = column_quantiles(fit_on, columns, [0.5])
     return features.select(
-        "id", *[F.coalesce(F.col(c).cast("double"), F.lit(medians[c]).cast("double")).alias(c) for c in columns]
+        "id", *[F.coalesce(F.col(c).cast("double"), F.lit(medians[c][0]).cast("double")).alias(c) for c in columns]
     )
 
 

@@ -47,11 +47,43 @@ def grouped_quantiles(df: DataFrame, group: str, value: str, qs: Sequence[float]
     )
 
 
-def column_quantiles(df: DataFrame, cols: Sequence[str], qs: Sequence[float]) -> dict[str, list[float | None]]:
-    """Exact quantiles of each column (one pass for all columns), fetched as a small table."""
+# Largest number of distinct values a column may have for Spark's exact
+# ``percentile`` (which buffers one entry per distinct value in one task).
+MAX_BUFFERED_DISTINCT = 1_000_000
+
+
+def column_quantiles(
+    df: DataFrame, cols: Sequence[str], qs: Sequence[float], max_buffered: int = MAX_BUFFERED_DISTINCT
+) -> dict[str, list[float | None]]:
+    """Exact quantiles of each column, fetched as a small table.
+
+    The columns are stacked into (column_name, value) rows. A first pass
+    estimates each column's distinct values; columns proven small (10% margin
+    over the estimate's error) use ``percentile`` grouped by column; larger ones
+    go through ``grouped_quantiles``, so memory never depends on an unchecked
+    distinct count.
+    """
     long = df.select(F.inline(F.array(*[
         F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("v")) for c in cols
     ])))
-    rows = grouped_quantiles(long, "column_name", "v", qs).collect()
-    found = {(r.column_name, r.q): r.quantile for r in rows}
-    return {c: [found.get((c, float(q))) for q in qs] for c in cols}
+    # One row per column: the distinct estimate decides which path each column takes.
+    distinct = {
+        r.column_name: r.d
+        for r in long.groupBy("column_name").agg(F.approx_count_distinct("v").alias("d")).collect()
+    }
+    small = [c for c in cols if distinct.get(c, 0) * 1.1 <= max_buffered]
+    large = [c for c in cols if c not in small]
+    out: dict[str, list[float | None]] = {c: [None] * len(qs) for c in cols}
+    if small:
+        buffered = long.where(F.col("column_name").isin(*small)).groupBy("column_name").agg(
+            F.percentile("v", list(qs)).alias("q")
+        )
+        for r in buffered.collect():
+            if r.q is not None:
+                out[r.column_name] = list(r.q)
+    if large:
+        picked = grouped_quantiles(long.where(F.col("column_name").isin(*large)), "column_name", "v", qs).collect()
+        found = {(r.column_name, r.q): r.quantile for r in picked}
+        for c in large:
+            out[c] = [found.get((c, float(q))) for q in qs]
+    return out

@@ -11,10 +11,11 @@ def test_matches_linear_interpolation(spark):
     rows = [(float(x), None) for x in a] + [(None, float(y)) for y in b] + [(1.0, None)]
     df = spark.createDataFrame(rows, "a double, b double")
     qs = [0.0, 0.25, 1 / 3, 0.5, 0.75, 0.9, 1.0]
-    got = column_quantiles(df, ["a", "b"], qs)
-    for name, values in (("a", np.append(a, 1.0)), ("b", b)):
-        want = np.quantile(values, qs)
-        assert np.allclose(got[name], want), name
+    for bound in (10, 1_000_000):  # distributed path, then the buffered path
+        got = column_quantiles(df, ["a", "b"], qs, max_buffered=bound)
+        for name, values in (("a", np.append(a, 1.0)), ("b", b)):
+            want = np.quantile(values, qs)
+            assert np.allclose(got[name], want), (name, bound)
 
 
 def test_small_and_grouped(spark):

@@ -53,7 +53,7 @@ class BoostSettings:
     rows_per_partition: int = 200_000
     # Rounds between reliable checkpoints of the boosting state: a lost
     # executor recomputes at most this many rounds.
-    checkpoint_interval: int = 50
+    checkpoint_interval: int = 10
 
 
 def tfidf_vectors(weights: DataFrame) -> tuple[DataFrame, int]:

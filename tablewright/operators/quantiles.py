@@ -87,3 +87,22 @@ def column_quantiles(
         for c in large:
             out[c] = [found.get((c, float(q))) for q in qs]
     return out
+
+
+def group_quantile_table(
+    df: DataFrame, group: str, value: str, qs: Sequence[float], max_buffered: int = MAX_BUFFERED_DISTINCT
+) -> DataFrame:
+    """(group, q): each group's exact quantiles as an array in the order of ``qs``.
+
+    When every group is proven to have at most ``max_buffered`` distinct values
+    (estimate plus 10%), Spark's ``percentile`` runs per group; otherwise the
+    order statistics come from ``grouped_quantiles``.
+    """
+    vals = df.where(F.col(group).isNotNull() & F.col(value).isNotNull()).select(group, F.col(value).cast("double").alias(value))
+    widest = vals.groupBy(group).agg(F.approx_count_distinct(value).alias("d")).agg(F.max("d")).first()[0] or 0
+    if widest * 1.1 <= max_buffered:
+        return vals.groupBy(group).agg(F.percentile(value, list(qs)).alias("q"))
+    long = grouped_quantiles(vals, group, value, qs)
+    return long.groupBy(group).agg(
+        F.transform(F.sort_array(F.collect_list(F.struct("q", "quantile"))), lambda s: s["quantile"]).alias("q")
+    )

@@ -19,6 +19,7 @@ from tablewright.functions.bins import (
     stock_level,
 )
 from tablewright.operators.ordering import global_row_number
+from tablewright.operators.quantiles import group_quantile_table
 from tablewright.operators.stats import (
     correlation_pairs,
     describe_columns,
@@ -109,9 +110,9 @@ def price_box_stats(flat: DataFrame, n: int = 8) -> DataFrame:
     """Quartiles, whiskers at the last prices within 1.5 IQR, and outlier counts."""
     top = top_categories(flat, n)
     priced = flat.where(F.col("price").isNotNull()).join(F.broadcast(top), "category", "left_semi")
-    quart = priced.groupBy("category").agg(
-        F.percentile("price", [0.25, 0.5, 0.75]).alias("q")
-    ).select("category", F.col("q")[0].alias("q1"), F.col("q")[1].alias("median"), F.col("q")[2].alias("q3"))
+    quart = group_quantile_table(priced, "category", "price", [0.25, 0.5, 0.75]).select(
+        "category", F.col("q")[0].alias("q1"), F.col("q")[1].alias("median"), F.col("q")[2].alias("q3")
+    )
     # At most n rows, so the quartiles are broadcast back to the prices.
     with_q = priced.join(F.broadcast(quart), "category")
     iqr = F.col("q3") - F.col("q1")
@@ -126,14 +127,25 @@ def price_box_stats(flat: DataFrame, n: int = 8) -> DataFrame:
 
 
 def price_by_category(flat: DataFrame) -> DataFrame:
-    return _categorised(flat).groupBy("category").agg(
+    """Price figures, mean discount and total stock per category; the median is exact.
+
+    Medians come from ``group_quantile_table``; the per-category table has one
+    row per category.
+    """
+    cat = _categorised(flat)
+    medians = group_quantile_table(cat, "category", "price", [0.5]).select(
+        "category", F.col("q")[0].alias("median_price")
+    )
+    stats = cat.groupBy("category").agg(
         F.avg("price").alias("mean_price"),
-        F.median("price").alias("median_price"),
         F.min("price").alias("min_price"),
         F.max("price").alias("max_price"),
         F.avg("discountPercentage").alias("mean_discount"),
         F.sum("stock").cast("bigint").alias("total_stock"),
     )
+    return stats.join(medians, "category", "left").select(
+        "category", "mean_price", "median_price", "min_price", "max_price", "mean_discount", "total_stock"
+    )
 
 
 def price_segments(flat: DataFrame) -> DataFrame:

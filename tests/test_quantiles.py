@@ -23,3 +23,18 @@ def test_small_and_grouped(spark):
     got = {(r.g, r.q): r.quantile for r in grouped_quantiles(df, "g", "v", [0.5, 0.75]).collect()}
     assert got[("x", 0.5)] == pytest.approx(2.5) and got[("x", 0.75)] == pytest.approx(4.75)
     assert got[("y", 0.5)] == 5.0 and ("z", 0.5) not in got
+
+
+def test_group_table_both_paths(spark):
+    from tablewright.operators.quantiles import group_quantile_table
+
+    rng = np.random.default_rng(9)
+    rows = [("a" if i % 3 else "b", float(v)) for i, v in enumerate(rng.normal(size=600))] + [(None, 1.0), ("c", None)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    qs = [0.25, 0.5, 0.75]
+    want = {g: np.quantile([v for gg, v in rows if gg == g and v is not None], qs) for g in ("a", "b")}
+    for bound in (5, 1_000_000):
+        got = {r.g: r.q for r in group_quantile_table(df, "g", "v", qs, max_buffered=bound).collect()}
+        assert set(got) == {"a", "b"}
+        for g in ("a", "b"):
+            assert np.allclose(got[g], want[g]), (g, bound)

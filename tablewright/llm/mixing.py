@@ -66,7 +66,8 @@ def mix(
     are taken alike. The choice depends on the rows alone; reruns agree.
     """
     ensure_checkpoint_dir(documents.sparkSession)
-    rows = documents.select(*identity, F.col(source).alias("source"), F.coalesce(size, F.lit(0)).cast("long").alias("size"))
+    other = [F.col(source).alias("source")] if "source" not in identity else []
+    rows = documents.select(*identity, *other, F.coalesce(size, F.lit(0)).cast("long").alias("size"))
     rows = rows.withColumn("_hash", F.xxhash64(*identity, "size")).checkpoint()
     targets = source_targets(rows, weights, max_repeats)
     whole = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)

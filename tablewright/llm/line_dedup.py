@@ -23,10 +23,28 @@ from tablewright.session import ensure_checkpoint_dir, read_table
 MIN_WORDS = 5
 
 
-def _normal(line: Column) -> Column:
-    """The line with single spaces between its words and none around them."""
-    plain = F.trim(F.translate(line, "\t\r\x0b\x0c", "    "))
-    return F.when(F.contains(plain, F.lit("  ")), F.regexp_replace(plain, " +", " ")).otherwise(plain)
+#: Numbers of a set's bitmap, 64 bits each: about 12 MB when broadcast, whatever the set's size.
+BITMAP = 1 << 19
+
+
+def _normal(text: Column) -> Column:
+    """The text with single spaces between words and none around a line; most texts are so already."""
+    odd = F.lit(False)
+    for part in ("  ", " \n", "\n ", "\t", "\r", "\x0b", "\x0c"):
+        odd |= F.contains(text, F.lit(part))
+    plain = F.regexp_replace(F.translate(text, "\t\r\x0b\x0c", "    "), " *\n *", "\n")
+    return F.trim(F.when(odd, F.regexp_replace(plain, " +", " ")).otherwise(text))
+
+
+def _only_likely(rows: DataFrame, wanted: DataFrame, column: str = "hash") -> DataFrame:
+    """``rows`` without most of those whose ``column``, a hash, is not in ``wanted``.
+
+    A bitmap of the wanted hashes is broadcast. It never drops a wanted row; the
+    larger the set, the more others stay, so what follows has to bear them.
+    """
+    slot, bit = F.pmod(column, F.lit(BITMAP)), F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftrightunsigned(column, 58).cast("int"))
+    bitmap = wanted.select(slot.alias("_slot"), bit.alias("_bit")).groupBy("_slot").agg(F.bit_or("_bit").alias("_bits"))
+    return rows.withColumn("_slot", slot).join(F.broadcast(bitmap), "_slot").where(F.col("_bits").bitwiseAND(bit) != 0).drop("_slot", "_bits")
 
 
 def _first(n: Column) -> Column:
@@ -44,10 +62,12 @@ def _half_keys() -> Column:
 
 def _lines(documents: DataFrame, text: str, min_words: int) -> DataFrame:
     """``at`` (place: id, null last, and line number), ``line`` and its number of ``words``."""
-    rows = documents.select("doc_id", F.posexplode(F.split(text, "\n", -1)).alias("no", "raw")).select("doc_id", "no", _normal(F.col("raw")).alias("line"))
+    rows = documents.select("doc_id", F.posexplode(F.split(_normal(F.col(text)), "\n", -1)).alias("no", "line"))
     spaces = F.octet_length("line") - F.octet_length(F.replace("line", F.lit(" "), F.lit("")))
     at = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "no").alias("at")
-    return rows.select(at, "line", (spaces + 1).alias("words")).where(F.col("words") >= min_words)
+    # A line of fewer words equals what precedes its last space.
+    enough = (F.col("line") != F.substring_index("line", " ", min_words - 1)) if min_words > 1 else (F.col("line") != "")
+    return rows.where(enough).select(at, "line", (spaces + 1).alias("words"))
 
 
 def repeated_lines(documents: DataFrame, text: str = "text", min_words: int = MIN_WORDS) -> DataFrame:
@@ -66,13 +86,16 @@ def repeated_lines(documents: DataFrame, text: str = "text", min_words: int = MI
     shared = halves.groupBy("half").agg(F.min("hash").alias("low"), F.max("hash").alias("high")).where("low != high").select("half")
     candidates = halves.join(shared, "half", "left_semi").select("hash", "at").distinct().checkpoint()
 
-    whole = lines.withColumn("hash", F.xxhash64("line")).join(candidates.withColumnRenamed("at", "earliest"), "hash").where("at = earliest").drop("earliest")
+    whole = _only_likely(lines.withColumn("hash", F.xxhash64("line")), candidates).join(candidates.withColumnRenamed("at", "earliest"), "hash").where("at = earliest").drop("earliest").checkpoint()
     deleted = F.explode(F.sequence(F.lit(-1), F.col("words") - 1)).alias("place")
     rest = F.trim(F.concat(_first(F.col("place")), F.lit(" "), _first(F.col("place") + 1 - F.col("words"))))
     variant = F.when(F.col("place") < 0, F.col("line")).otherwise(rest)
     variants = whole.select("hash", "at", "line", "words", deleted).select(
         "hash", "at", "place", F.xxhash64(variant).alias("key"), F.xxhash64(F.lit(1), variant).alias("check")
-    ).checkpoint()
+    )
+    # Most variants are alone; only the others are grouped with all they carry.
+    repeated = variants.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
+    variants = _only_likely(variants, repeated, "key").checkpoint()
     same_place = variants.groupBy("key", "check", "place").agg(F.min("at").alias("first"))
     whole_line, shorter = F.min(F.when(F.col("place") < 0, F.col("first"))), F.min(F.when(F.col("place") >= 0, F.col("first")))
     any_place = same_place.groupBy("key", "check").agg(whole_line.alias("whole_line"), shorter.alias("shorter"))
@@ -95,7 +118,9 @@ def drop_repeated_lines(documents: DataFrame, text: str = "text", min_words: int
     """
     found = repeated_lines(documents, text, min_words).groupBy(F.col("doc_id").alias("_id")).agg(F.collect_set(F.struct("line_no", "line_hash")).alias("_found"))
     joined = documents.drop("lines_dropped").join(found, F.col("doc_id").eqNullSafe(F.col("_id")), "left")
-    marked = F.transform(F.split(text, "\n", -1), lambda line, no: F.struct(line.alias("line"), F.array_contains("_found", F.struct(no.alias("line_no"), F.xxhash64(_normal(line)).alias("line_hash"))).alias("drop")))
+    pairs = F.arrays_zip(F.split(text, "\n", -1).alias("line"), F.split(_normal(F.col(text)), "\n", -1).alias("normal"))
+    is_found = lambda x, no: F.array_contains("_found", F.struct(no.alias("line_no"), F.xxhash64(x["normal"]).alias("line_hash")))
+    marked = F.transform(pairs, lambda x, no: F.struct(x["line"].alias("line"), is_found(x, no).alias("drop")))
     kept = F.transform(F.filter("_marked", lambda x: ~x["drop"]), lambda x: x["line"])
     columns = [F.when(F.col("_found").isNull(), F.col(text)).otherwise(F.array_join(kept, "\n")).alias(text) if c == text else F.col(c) for c in documents.columns if c != "lines_dropped"]
     dropped = F.when(F.col("_marked").isNull(), 0).otherwise(F.size(F.filter("_marked", lambda x: x["drop"])))

@@ -29,8 +29,10 @@ WORD_PATTERN = (
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+"
     rf"| ?[^{_SPACE}\p{{L}}\p{{N}}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+"
 )
-#: Entries of the broadcast word table: at most about 40 MB.
-MAX_TABLE_WORDS = 1_000_000
+#: Entries of the broadcast word table: at most about 20 MB.
+MAX_TABLE_WORDS = 500_000
+#: Rows in an Arrow batch, and words encoded at a time: with ids and pieces a text takes many times its size.
+_ROWS, _WORDS = 500, 5000
 
 
 def split_words(text: Column, special: str | None) -> Column:
@@ -70,10 +72,20 @@ def _tokenizer(model: str):
 
 
 def _encode_list(tokenizer, words: list[str]) -> pa.Array:
-    packed = [np.array(e.ids, "<u4").tobytes() for e in tokenizer.encode_batch(words, add_special_tokens=False)]
+    packed = []
+    for start in range(0, len(words), _WORDS):
+        packed += [np.array(e.ids, "<u4").tobytes() for e in tokenizer.encode_batch(words[start : start + _WORDS], add_special_tokens=False)]
     return pa.array(packed, pa.binary())
 
 
+def _joined(parts: pa.Array, starts: np.ndarray) -> pa.Array:
+    """Values i of ``starts`` to i + 1 of the binary ``parts`` joined to one."""
+    if not len(parts):
+        return pa.array([b""] * (len(starts) - 1), pa.binary())
+    ends = np.frombuffer(parts.buffers()[1], "i4")[: len(parts) + 1]
+    return pa.Array.from_buffers(pa.binary(), len(starts) - 1, [None, pa.py_buffer(ends[starts].tobytes()), parts.buffers()[2]])
+
+
 def distinct_word_table(words: DataFrame, model: str, max_words: int = MAX_TABLE_WORDS) -> pa.Table:
     """Encode the most frequent distinct values of ``words.word`` once each.
 
@@ -106,9 +118,11 @@ def encode(
     The ids equal those of the tokenizers library for the same file without
     added special tokens. A null or empty text has no ids (empty, not null).
     Rows, repeated ones included, and other columns stay as they are; a column
-    already named ``ids`` is replaced.
+    already named ``ids`` is replaced. The session's Arrow batches are set to 500
+    rows, so that several Python workers fit beside an executor's heap.
     """
     spark = documents.sparkSession
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(_ROWS))
     with open(tokenizer_file, encoding="utf-8") as f:
         model = f.read()
     special = _special(model)
@@ -137,12 +151,12 @@ def encode(
             gaps = missing.to_numpy(zero_copy_only=False)
             slots[gaps] = len(known_ids) + np.arange(gaps.sum())
             of_distinct = pa.chunked_array([known_ids, new], pa.binary()).take(pa.array(slots)).combine_chunks()
-            of_words = of_distinct.take(coded.indices)
-            ends = np.frombuffer(of_words.buffers()[1], "i4")[: len(of_words) + 1] if len(of_words) else np.zeros(1, "i4")
-            packed = pa.Array.from_buffers(
-                pa.binary(), len(lists), [None, pa.py_buffer(ends[starts - starts[0]].tobytes()), of_words.buffers()[2] if len(of_words) else pa.py_buffer(b"")]
-            )
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], packed], [*names, ids] if ids not in names else [*names[:-1], ids])
+            starts = starts - starts[0]
+            for row in range(0, len(lists), _ROWS):
+                rows = batch.slice(row, _ROWS)
+                at = starts[row : row + rows.num_rows + 1]
+                packed = _joined(of_distinct.take(coded.indices.slice(at[0], at[-1] - at[0])), at - at[0])
+                yield pa.RecordBatch.from_arrays([*rows.columns[:-1], packed], [*names, ids])
 
     if ids in names:
         raise ValueError("ids and text must be different columns")
@@ -180,23 +194,18 @@ def decode(encoded: DataFrame, tokenizer_file: str, ids: str = "token_ids", text
     def join_pieces(batches):
         pieces = shared.value
         for batch in batches:
-            texts = []
-            for value in batch.column(batch.num_columns - 1):
-                at = np.frombuffer(value.as_buffer(), "<u4")
-                at = np.where(at < len(pieces), at, len(pieces))
-                found = pieces.take(pa.array(at, mask=at == len(pieces))) if len(at) else None
-                texts.append(b"" if found is None else found.buffers()[2].to_pybytes()[: _end(found)])
-            column = pa.array([t.decode("utf-8", "replace") for t in texts], pa.string())
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], column], [*names, text])
+            for row in range(0, batch.num_rows, _ROWS):
+                rows, texts = batch.slice(row, _ROWS), []
+                for value in rows.column(rows.num_columns - 1):
+                    at = np.frombuffer(value.as_buffer(), "<u4")
+                    found = pieces.take(pa.array(at[at < len(pieces)]))
+                    texts.append(_joined(found, np.array([0, len(found)]))[0].as_py().decode("utf-8", "replace"))
+                yield pa.RecordBatch.from_arrays([*rows.columns[:-1], pa.array(texts, pa.string())], [*names, text])
 
     schema = StructType([*kept.schema.fields[:-1], StructField(text, StringType())])
     return kept.mapInArrow(join_pieces, schema)
 
 
-def _end(binary: pa.Array) -> int:
-    return int(np.frombuffer(binary.buffers()[1], "i4")[len(binary)])
-
-
 def document_token_digests(spark: SparkSession, folder: str, tokenizer_file: str | None = None) -> DataFrame:
     """Token count of every document, and digests of its ids and of the text decoded from them."""
     path = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")

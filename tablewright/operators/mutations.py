@@ -32,8 +32,12 @@ def patch_by_key(table: DataFrame, patches: DataFrame, key: str, fields: Sequenc
     ``patches`` holds ``key``, one column per field in ``fields`` and
     ``set_fields``, the names of the fields a patch supplies. A supplied field
     takes the patch value, even NULL; an omitted field keeps its value. The new
-    table gains ``patched``; the report lists patch keys with no row.
+    table gains ``patched``; the report lists patch keys with no row. Two patches
+    for one key are an error, since neither can be said to come last.
     """
+    repeated = patches.groupBy(key).count().where("count > 1").select(key).limit(5).collect()
+    if repeated:
+        raise ValueError(f"several patches for the same {key}: {[r[0] for r in repeated]}")
     incoming = patches.select(
         key, F.col(SET_FIELDS).alias("_tw_set"), *[F.col(f).alias(f"_tw_new_{f}") for f in fields]
     )

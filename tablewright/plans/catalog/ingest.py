@@ -75,11 +75,11 @@ def business_kpis(products: DataFrame, low_stock: int = 10) -> DataFrame:
         F.count(F.lit(1)).alias("product_count"),
         F.sum("n_reviews").alias("review_count"),
         F.avg("rating").alias("mean_product_rating"),
-        (F.sum("rating_sum") / F.sum("n_rated")).alias("mean_review_rating"),
+        F.try_divide(F.sum("rating_sum"), F.sum("n_rated")).alias("mean_review_rating"),
         F.count_if(F.col("n_reviews") > 0).alias("reviewed_products"),
         F.count_if(F.col("n_reviews") == 0).alias("unreviewed_products"),
         (F.sum("n_reviews") / F.count(F.lit(1))).alias("reviews_per_product"),
-        (F.sum("n_negative") * 100.0 / F.sum("n_reviews")).alias("negative_review_pct"),
+        F.try_divide(F.sum("n_negative") * 100.0, F.sum("n_reviews")).alias("negative_review_pct"),
         F.avg(F.abs(F.col("rating") - mean_review)).alias("mean_abs_rating_gap"),
         F.count_distinct("category").alias("category_count"),
         F.count_distinct("brand").alias("brand_count"),

@@ -123,5 +123,5 @@ def explode_reviews(products: DataFrame) -> DataFrame:
 
 
 def review_time(date_text: str = "date"):
-    """A review's date text read as an ISO-8601 timestamp in UTC; junk gives NULL."""
-    return F.try_to_timestamp(F.col(date_text))
+    """A review's date text read as an ISO-8601 timestamp in UTC; junk, and a time without a date, give NULL."""
+    return F.when(F.col(date_text).rlike(r"^\s*\d{4}-\d"), F.try_to_timestamp(F.col(date_text)))

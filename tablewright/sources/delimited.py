@@ -12,6 +12,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
+# Spark's writer strips spaces at the ends of text unless told otherwise.
+KEEP_SPACES = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
 @dataclass(frozen=True)
@@ -32,10 +34,10 @@ class TextFormat:
         }
 
     def writer_options(self) -> dict[str, str]:
-        return {**self._common(), "emptyValue": '""', "quoteAll": "false", "escapeQuotes": "true"}
+        return {**self._common(), "emptyValue": '""', **KEEP_SPACES, "quoteAll": "false", "escapeQuotes": "true"}
 
     def reader_options(self) -> dict[str, str]:
-        return {**self._common(), "emptyValue": "", "multiLine": "true", "mode": "FAILFAST"}
+        return {**self._common(), "emptyValue": "", **KEEP_SPACES, "multiLine": "true", "mode": "FAILFAST"}
 
 
 # Headerless comma text with \N for NULL: the warehouse copy of the shop tables.
@@ -54,4 +56,4 @@ def read_text(spark: SparkSession, path: str, schema, fmt: TextFormat) -> DataFr
 
 def write_header_csv(df: DataFrame, path: str) -> None:
     """Header CSV export, replacing ``path``; empty cells are NULL."""
-    df.write.mode("overwrite").option("header", "true").option("escape", '"').csv(path)
+    df.write.mode("overwrite").option("header", "true").option("escape", '"').options(**KEEP_SPACES).csv(path)

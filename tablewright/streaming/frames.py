@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 
 from tablewright.session import path_exists
 
-BASE64 = r"^([A-Za-z0-9+/]{4})*([A-Za-z0-9+/]{2}==|[A-Za-z0-9+/]{3}=)?$"
+BASE64 = r"^([A-Za-z0-9+/]{4})*([A-Za-z0-9+/]{2}==|[A-Za-z0-9+/]{3}=)?\z"
 LATE_AFTER = dt.timedelta(minutes=15)
 
 
@@ -84,15 +84,11 @@ def pad_boxes(frames: DataFrame, ratio: float = 0.1) -> DataFrame:
 def read_frame_stream(spark: SparkSession, landing: str, schema: T.StructType, files_per_trigger: int = 2) -> DataFrame:
     """The landing folder as a stream, at most ``files_per_trigger`` files per micro-batch.
 
-    Repeated deliveries (same ``msg_id``, same arrival time) are dropped with
-    state kept only within a 10-minute arrival watermark.
+    Every row is passed on, however late its file lands. Repeated deliveries of a
+    message come through too; the results read from the sinks keep one of each.
     """
     stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger).parquet(landing)
-    return (
-        with_event_times(stream)
-        .withWatermark("received_at", "10 minutes")
-        .dropDuplicatesWithinWatermark(["msg_id"])
-    )
+    return with_event_times(stream)
 
 
 def _run(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str) -> None:
@@ -203,27 +199,24 @@ def throttle_result(spark: SparkSession, root: str, period_ms: int = 200) -> Dat
 
 
 def progress_frames(spark: SparkSession, landing: str, schema: T.StructType, root: str, files_per_trigger: int = 2) -> None:
-    """Per client: frames processed so far and the latest processed frame (largest
-    ``sent_at``, then ``msg_id``), kept as streaming state and rewritten each batch."""
+    """Record every processed frame with its number of faces, a few bytes for each."""
     decoded = decode_frames(read_frame_stream(spark, landing, schema, files_per_trigger)).where(F.col("status") == "ok")
-    latest = F.struct("sent_at", "msg_id")
-    per_client = decoded.groupBy("client_id").agg(
-        F.count(F.lit(1)).alias("frames_processed"),
-        F.max_by(F.struct("msg_id", "sent_at", F.size("faces").alias("n_faces")), latest).alias("last"),
-    )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{root}/progress")
+        batch.write.mode("overwrite").parquet(f"{root}/progress/batch_id={batch_id}")
 
-    query = (
-        per_client.writeStream.outputMode("complete").foreachBatch(handle)
-        .option("checkpointLocation", f"{root}/_checkpoints/progress").trigger(availableNow=True).start()
-    )
-    query.awaitTermination()
+    processed = decoded.select("client_id", "msg_id", "sent_at", F.size("faces").alias("n_faces"))
+    _run(processed, handle, f"{root}/_checkpoints/progress")
 
 
 def progress_result(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.parquet(f"{root}/progress").select(
+    """Per client: distinct frames processed so far and the latest of them (largest ``sent_at``, then ``msg_id``)."""
+    frames = spark.read.parquet(f"{root}/progress").dropDuplicates(["msg_id"])
+    per_client = frames.groupBy("client_id").agg(
+        F.count(F.lit(1)).alias("frames_processed"),
+        F.max_by(F.struct("msg_id", "sent_at", "n_faces"), F.struct("sent_at", "msg_id")).alias("last"),
+    )
+    return per_client.select(
         "client_id", "frames_processed", F.col("last.msg_id").alias("last_msg_id"),
         F.col("last.sent_at").alias("last_sent_at"), F.col("last.n_faces").cast("int").alias("last_face_count"),
     )

@@ -1,3 +1,5 @@
+import datetime as dt
+
 import pytest
 
 from tablewright.plans.frames import jobs, oracle
@@ -41,3 +43,18 @@ def test_decode_reasons(spark):
         4: ("dead_letter", "empty_payload", None), 5: ("dead_letter", "empty_payload", None),
         6: ("dead_letter", "unsupported_type", None),
     }
+
+
+def test_late_files_and_repeats_lose_nothing(spark, tmp_path):
+    # Made-up frames; the second file lands with frames received 20 minutes before those of the first.
+    schema = "msg_id long, client_id string, frame_no int, sent_at timestamp, received_at timestamp, width int, height int, payload string, faces array<struct<x:int,y:int,w:int,h:int>>"
+    start = dt.datetime(2024, 5, 1, 12)
+    frame = lambda i, minutes, payload: (i, "cam", i, start + dt.timedelta(minutes=minutes), start + dt.timedelta(minutes=minutes), 8, 8, payload, [])
+    landing, root = str(tmp_path / "landing"), str(tmp_path / "out")
+    for rows in ([frame(1, 30, "/9j/4AAQ"), frame(2, 31, "/9j/4AAQ")], [frame(3, 10, "/9j/4AAQ"), frame(2, 31, "/9j/4AAQ"), frame(4, 11, "/9j/4AAQ\n")]):
+        frames = spark.createDataFrame(rows, schema)
+        frames.coalesce(1).write.mode("append").parquet(landing)
+        fs.ingest_frames(spark, landing, frames.schema, root, 1)
+        fs.progress_frames(spark, landing, frames.schema, root, 1)
+    assert {r.msg_id: r.reason for r in fs.ingest_result(spark, root).collect()} == {1: None, 2: None, 3: None, 4: "bad_base64"}
+    assert [(r.frames_processed, r.last_msg_id) for r in fs.progress_result(spark, root).collect()] == [(3, 2)]

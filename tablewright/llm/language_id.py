@@ -29,8 +29,9 @@ FAMILIES = {
     "turkic": ("tr", "az", "kk", "uz", "tk", "ky"),
     "indic": ("hi", "bn", "mr", "pa", "gu", "ur", "ne"),
 }
-#: Features, and labelled documents per language that the models are fitted on.
-FEATURES, SAMPLE = 2048, 2000
+#: Features, and labelled documents per language that the models are fitted on. Up to 1,000
+#: Spark cuts the ranked rows down before it shuffles them; beyond, all texts would move.
+FEATURES, SAMPLE = 2048, 1000
 _BLOCK = 1 << 20
 _LETTER = re.compile(r"[^\W\d_]")
 

@@ -87,4 +87,5 @@ def business_kpis(products: DataFrame, low_stock: int = 10) -> DataFrame:
 
 
 def business_kpis_job(spark: SparkSession, folder: str) -> DataFrame:
-    return business_kpis(feed.catalog_products(feed.read_pages(spark, folder)))
+    fields = ("category", "brand", "price", "stock", "discountPercentage", "rating", feed.REVIEWS_FIELD)
+    return business_kpis(feed.catalog_products(feed.read_pages(spark, folder), fields))

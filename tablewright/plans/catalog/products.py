@@ -34,11 +34,15 @@ NUMERIC_COLUMNS = (
     "price", "discountPercentage", "rating", "stock", "weight", "minimumOrderQuantity",
     "dimensions_width", "dimensions_height", "dimensions_depth",
 )
+#: Feed fields that hold the numeric columns.
+NUMERIC_FIELDS = ("price", "discountPercentage", "rating", "stock", "weight", "minimumOrderQuantity", "dimensions")
 
 
 def flat_products_job(spark: SparkSession, folder: str) -> DataFrame:
     """One flat row per catalogue product (nested objects lifted, lists joined)."""
-    return feed.flat_products(feed.catalog_products(feed.read_pages(spark, folder)))
+    pages = feed.read_pages(spark, folder)
+    fields = [f for f in pages.schema["products"].dataType.elementType.names if f != feed.REVIEWS_FIELD]
+    return feed.flat_products(feed.catalog_products(pages, tuple(fields)))
 
 
 def _labels(values) -> Column:
@@ -319,102 +323,104 @@ def category_price_quantiles_approx(flat: DataFrame, accuracy: int = 10000) -> D
     )
 
 
-def _flat(spark: SparkSession, folder: str) -> DataFrame:
-    return flat_products_job(spark, folder)
+def _flat(spark: SparkSession, folder: str, *fields: str) -> DataFrame:
+    """The flat product table with ``id`` and the columns of the named feed fields only."""
+    return feed.flat_products(feed.catalog_products(feed.read_pages(spark, folder), fields))
 
 
 def catalog_null_profile_job(spark, folder):
-    return catalog_null_profile(_flat(spark, folder))
+    return catalog_null_profile(flat_products_job(spark, folder))
 
 
 def catalog_describe_numeric_job(spark, folder):
-    return catalog_describe_numeric(_flat(spark, folder))
+    return catalog_describe_numeric(_flat(spark, folder, *NUMERIC_FIELDS))
 
 
 def catalog_correlations_job(spark, folder):
-    return catalog_correlations(_flat(spark, folder))
+    return catalog_correlations(_flat(spark, folder, *NUMERIC_FIELDS))
 
 
 def price_rating_trend_job(spark, folder):
-    return price_rating_trend(_flat(spark, folder))
+    return price_rating_trend(_flat(spark, folder, "price", "rating"))
 
 
 def price_histogram_job(spark, folder):
-    return price_histogram(_flat(spark, folder))
+    return price_histogram(_flat(spark, folder, "price"))
 
 
 def rating_density_job(spark, folder):
-    return rating_density(_flat(spark, folder))
+    return rating_density(_flat(spark, folder, "rating"))
 
 
 def category_share_job(spark, folder):
-    return category_share(_flat(spark, folder))
+    return category_share(_flat(spark, folder, "category"))
 
 
 def top_category_products_job(spark, folder):
-    return top_category_products(_flat(spark, folder))
+    return top_category_products(_flat(spark, folder, "category", "price", "rating", "stock"))
 
 
 def price_box_stats_job(spark, folder):
-    return price_box_stats(_flat(spark, folder))
+    return price_box_stats(_flat(spark, folder, "category", "price"))
 
 
 def price_by_category_job(spark, folder):
-    return price_by_category(_flat(spark, folder))
+    return price_by_category(_flat(spark, folder, "category", "price", "discountPercentage", "stock"))
 
 
 def price_segments_job(spark, folder):
-    return price_segments(_flat(spark, folder))
+    return price_segments(_flat(spark, folder, "price", "rating", "stock"))
 
 
 def stock_by_category_job(spark, folder):
-    return stock_by_category(_flat(spark, folder))
+    return stock_by_category(_flat(spark, folder, "category", "stock"))
 
 
 def category_segment_rating_job(spark, folder):
-    return category_segment_rating(_flat(spark, folder))
+    return category_segment_rating(_flat(spark, folder, "category", "price", "rating"))
 
 
 def stock_availability_matrix_job(spark, folder):
-    return stock_availability_matrix(_flat(spark, folder))
+    return stock_availability_matrix(_flat(spark, folder, "category", "availabilityStatus", "stock"))
 
 
 def volume_by_category_job(spark, folder):
-    return volume_by_category(_flat(spark, folder))
+    return volume_by_category(_flat(spark, folder, "category", "dimensions", "price", "weight"))
 
 
 def stock_levels_job(spark, folder):
-    return stock_levels(_flat(spark, folder))
+    return stock_levels(_flat(spark, folder, "price", "discountPercentage", "stock"))
 
 
 def discount_segment_rating_job(spark, folder):
-    return discount_segment_rating(_flat(spark, folder))
+    return discount_segment_rating(_flat(spark, folder, "discountPercentage", "price", "rating"))
 
 
 def revenue_potential_job(spark, folder):
-    return revenue_potential(_flat(spark, folder))
+    return revenue_potential(_flat(spark, folder, "category", "price", "stock", "discountPercentage"))
 
 
 def price_rating_terciles_job(spark, folder):
-    return price_rating_terciles(_flat(spark, folder))
+    return price_rating_terciles(_flat(spark, folder, "price", "rating"))
 
 
 def low_stock_restock_job(spark, folder):
-    return low_stock_restock(_flat(spark, folder))
+    return low_stock_restock(_flat(spark, folder, "title", "stock", "category", "price"))
 
 
 def discounted_low_rated_job(spark, folder):
-    return discounted_low_rated(_flat(spark, folder))
+    return discounted_low_rated(_flat(spark, folder, "title", "discountPercentage", "rating", "price"))
 
 
 def overpriced_and_overstocked_job(spark, folder):
-    return overpriced_and_overstocked(_flat(spark, folder))
+    return overpriced_and_overstocked(_flat(spark, folder, "title", "price", "rating", "stock"))
 
 
 def unreviewed_products_job(spark, folder):
-    return unreviewed_products(feed.catalog_products(feed.read_pages(spark, folder)))
+    pages = feed.read_pages(spark, folder)
+    return unreviewed_products(feed.catalog_products(pages, ("title", "category", feed.REVIEWS_FIELD)))
 
 
 def category_price_quantiles_approx_job(spark, folder):
-    return category_price_quantiles_approx(_flat(spark, folder))
+    return category_price_quantiles_approx(_flat(spark, folder, "category", "price"))
 

@@ -20,16 +20,19 @@ PRODUCT_COLUMNS = ("title", "category", "brand", "price", "rating", "returnPolic
 
 def enriched_reviews(products: DataFrame) -> DataFrame:
     """One row per review with its product's columns; the product's listed rating
-    is ``product_rating`` and the review's own is ``rating``."""
+    is ``product_rating`` and the review's own is ``rating``. Product columns that
+    ``products`` does not hold are left out."""
+    held = [c for c in PRODUCT_COLUMNS if c in products.columns]
     return products.select(
         F.col("id").alias("product_id"),
-        *[F.col(c).alias("product_rating") if c == "rating" else F.col(c) for c in PRODUCT_COLUMNS],
+        *[F.col(c).alias("product_rating") if c == "rating" else F.col(c) for c in held],
         F.posexplode(feed.REVIEWS_FIELD).alias("review_pos", "review"),
     ).select("*", "review.*").drop("review")
 
 
-def _products(spark: SparkSession, folder: str) -> DataFrame:
-    return feed.catalog_products(feed.read_pages(spark, folder))
+def _products(spark: SparkSession, folder: str, *fields: str) -> DataFrame:
+    """Products with their id, reviews and the named fields."""
+    return feed.catalog_products(feed.read_pages(spark, folder), (feed.REVIEWS_FIELD, *fields))
 
 
 def explode_catalog_reviews_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -186,8 +189,8 @@ def _reviews(spark, folder):
     return feed.explode_reviews(_products(spark, folder))
 
 
-def _enriched(spark, folder):
-    return enriched_reviews(_products(spark, folder))
+def _enriched(spark, folder, *fields):
+    return enriched_reviews(_products(spark, folder, *fields))
 
 
 def monthly_review_trend_job(spark, folder):
@@ -211,37 +214,37 @@ def reviews_per_product_job(spark, folder):
 
 
 def rating_comparison_job(spark, folder):
-    return rating_comparison(_enriched(spark, folder)).select(
+    return rating_comparison(_enriched(spark, folder, "title", "price", "rating")).select(
         "product_id", "product_rating", "mean_review_rating", "rating_diff", "price"
     )
 
 
 def rating_discrepancies_job(spark, folder):
-    return rating_discrepancies(_enriched(spark, folder))
+    return rating_discrepancies(_enriched(spark, folder, "title", "price", "rating"))
 
 
 def category_performance_job(spark, folder):
-    return category_performance(_enriched(spark, folder))
+    return category_performance(_enriched(spark, folder, "category", "price"))
 
 
 def brand_performance_job(spark, folder):
-    return brand_performance(_enriched(spark, folder))
+    return brand_performance(_enriched(spark, folder, "brand", "price"))
 
 
 def top_brands_by_rating_job(spark, folder):
-    return top_brands_by_rating(_enriched(spark, folder))
+    return top_brands_by_rating(_enriched(spark, folder, "brand", "price"))
 
 
 def most_reviewed_products_job(spark, folder):
-    return most_reviewed_products(_enriched(spark, folder))
+    return most_reviewed_products(_enriched(spark, folder, "title"))
 
 
 def policy_impact_job(spark, folder):
-    return policy_impact(_enriched(spark, folder))
+    return policy_impact(_enriched(spark, folder, "returnPolicy", "warrantyInformation"))
 
 
 def policy_warranty_matrix_job(spark, folder):
-    return policy_warranty_matrix(_enriched(spark, folder))
+    return policy_warranty_matrix(_enriched(spark, folder, "returnPolicy", "warrantyInformation"))
 
 
 def top_reviewers_job(spark, folder):
@@ -249,4 +252,4 @@ def top_reviewers_job(spark, folder):
 
 
 def most_negative_products_job(spark, folder):
-    return most_negative_products(_enriched(spark, folder))
+    return most_negative_products(_enriched(spark, folder, "title"))

@@ -14,7 +14,7 @@ WITH items AS (
     FROM product_pages
 ), ranked AS (
     SELECT p, row_number() OVER (PARTITION BY p.id ORDER BY feed_id, page_no, pos) AS rn
-    FROM items WHERE p IS NOT NULL
+    FROM items WHERE p.id IS NOT NULL
 ), products AS (
     SELECT p FROM ranked WHERE rn = 1
 ), flat AS (

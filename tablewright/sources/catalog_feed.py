@@ -54,18 +54,22 @@ def require_complete(pages: DataFrame) -> None:
         raise IncompleteFeedError(f"feeds with missing pages: {[r.feed_id for r in bad]}")
 
 
-def catalog_products(pages: DataFrame) -> DataFrame:
-    """One nested product record per distinct product ``id``.
-
-    Of repeated copies, the one fetched first (lowest feed, page and position)
-    is kept. ``min_by`` aggregates partially on each task before the shuffle on
-    ``id``, so repeats never travel twice.
+def catalog_products(pages: DataFrame, fields: tuple[str, ...] = ()) -> DataFrame:
+    """One product record per distinct product ``id``, with ``id`` and the named fields (all by default).
+
+    The fields are taken out of the page's records before the records become rows,
+    so the scan reads only them. Of repeated copies, the one fetched first (lowest
+    feed, page and position) is kept; ``min_by`` aggregates partially on each task
+    before the shuffle on ``id``, so repeats never travel twice. Records without an
+    id are left out.
     """
-    items = pages.select(
-        "feed_id", "page_no", F.posexplode("products").alias("pos", "product")
-    ).where(F.col("product").isNotNull())
+    record = pages.schema["products"].dataType.elementType
+    names = [f for f in record.names if not fields or f == "id" or f in fields]
+    lists = pages.select("feed_id", "page_no", *[F.col("products").getField(f).alias(f) for f in names])
+    items = lists.select("feed_id", "page_no", F.posexplode(F.arrays_zip(*names)).alias("pos", "product"))
     return (
-        items.groupBy(F.col("product.id").alias("id"))
+        items.where(F.col("product.id").isNotNull())
+        .groupBy(F.col("product.id").alias("id"))
         .agg(F.min_by("product", F.struct("feed_id", "page_no", "pos")).alias("product"))
         .select("product.*")
     )
@@ -103,8 +107,12 @@ FLAT_COLUMNS = [
 
 
 def flat_products(products: DataFrame) -> DataFrame:
-    """The flat product table: one row per product, in the catalogue's column order."""
-    return flatten_records(products).select(*FLAT_COLUMNS)
+    """The flat product table: one row per product, in the catalogue's column order.
+
+    Columns of fields that ``products`` does not hold are left out.
+    """
+    flat = flatten_records(products)
+    return flat.select(*[c for c in FLAT_COLUMNS if c in flat.columns])
 
 
 def explode_reviews(products: DataFrame) -> DataFrame:

@@ -1,6 +1,9 @@
 """Plan invariants: relational jobs stay in JVM expressions and never gather raw rows in one task."""
 
+import json
+
 import pytest
+from pyspark.sql.types import StructType
 
 from tablewright.plans.catalog import products, reviews
 from tablewright.plans.movies import warehouse
@@ -23,12 +26,25 @@ def test_no_python_in_relational_plans(spark, folder, job):
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
 
 
-def test_flagship_single_partition_only_after_aggregation(spark, folder):
-    plan = _plan(marts.product_sales_ranking_job(spark, folder))
-    lines = plan.splitlines()
+def test_ranking_gathers_rows_only_after_aggregation(spark, folder):
+    lines = _plan(marts.product_sales_ranking_job(spark, folder)).splitlines()
     for i, line in enumerate(lines):
         if "SinglePartition" in line:
             below = "\n".join(lines[i + 1:])
-            assert "HashAggregate" in below.split("Exchange")[0] or "HashAggregate" in below
+            assert "HashAggregate" in below.split("Exchange")[0]
     scan = [ln for ln in lines if "FileScan parquet" in ln and "order_lines" in ln]
     assert scan and "PushedFilters" in scan[0]
+
+
+@pytest.mark.parametrize("job,read", [
+    (products.price_histogram_job, {"id", "price"}),
+    (products.category_share_job, {"id", "category"}),
+    (reviews.brand_performance_job, {"id", "price", "brand", "reviews"}),
+], ids=["price_histogram", "category_share", "brand_performance"])
+def test_catalogue_scan_reads_only_the_needed_fields(spark, folder, job, read):
+    leaves = job(spark, folder)._jdf.queryExecution().sparkPlan().collectLeaves()
+    scans = [p for p in map(leaves.apply, range(leaves.size())) if p.nodeName().startswith("Scan parquet")]
+    assert scans
+    for scan in scans:
+        fields = StructType.fromJson(json.loads(scan.requiredSchema().json()))
+        assert set(fields["products"].dataType.elementType.names) == read

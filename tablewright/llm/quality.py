@@ -8,9 +8,8 @@ distance and rejected when it is far from every language.
 
 from __future__ import annotations
 
-import re
 import unicodedata
-from collections import Counter
+from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +18,8 @@ from pyspark.sql import functions as F
 
 from tablewright.session import ensure_checkpoint_dir, read_table
 
-WORD = r"[^\x20\x09-\x0D]+"
+#: What separates words. ``bytes.split`` and ``bytes.strip`` use the same characters.
+SPACES = " \t\n\v\f\r"
 SYMBOLS = "#*$%&|<>"
 COMMON_WORDS = 100
 #: Largest distances (0 to 1) of a document that is kept. Prose of 50 words stays below 0.26 and 0.45,
@@ -32,9 +32,11 @@ CLASSES = (r"\p{Lu}", r"\p{L}\p{M}&&[^\p{Lu}]", r"\p{N}", r"\p{P}&&[^#*%&]")
 
 
 def _class_table() -> np.ndarray:
-    """Class of every code point, in the order of ``CLASSES``; 4 is anything else."""
+    """Class of every code point up to U+FFFF, in the order of ``CLASSES``; 4 is anything else, 5 a space."""
     def of(c: str) -> int:
         kind = unicodedata.category(c)
+        if c in SPACES:
+            return 5
         if kind == "Lu":
             return 0
         if c in SYMBOLS:
@@ -44,6 +46,17 @@ def _class_table() -> np.ndarray:
     return np.array([of(chr(i)) for i in range(0x10000)], np.uint8)
 
 
+def _count_words(batches):
+    """Words of each language with their counts, added up within every Arrow batch."""
+    for batch in batches:
+        counts = defaultdict(Counter)
+        for lang, text in zip(batch.column(0).to_pylist(), batch.column(1).cast(pa.binary()).to_pylist()):
+            counts[lang].update(text.split())
+        for lang, words in counts.items():
+            columns = [pa.array([lang] * len(words), pa.string()), pa.array(list(words), pa.binary()).cast(pa.string())]
+            yield pa.RecordBatch.from_arrays([*columns, pa.array(list(words.values()), pa.int64())], ["lang", "word", "n"])
+
+
 def language_references(documents: DataFrame, text: str = "text", lang: str = "lang", common: int = COMMON_WORDS) -> list[dict]:
     """Per language: ``classes``, shares of the character classes, and ``words``, shares of its common words.
 
@@ -51,8 +64,8 @@ def language_references(documents: DataFrame, text: str = "text", lang: str = "l
     bounded size for each language.
     """
     ensure_checkpoint_dir(documents.sparkSession)
-    rows = documents.where(F.col(lang).isNotNull()).select(F.col(lang).alias("lang"), F.explode(F.regexp_extract_all(text, F.lit(WORD), 0)).alias("word"))
-    counts = rows.groupBy("lang", "word").agg(F.count("*").alias("n")).checkpoint()
+    rows = documents.where(F.col(lang).isNotNull() & F.col(text).isNotNull()).select(F.col(lang).cast("string"), text)
+    counts = rows.mapInArrow(_count_words, "lang string, word string, n long").groupBy("lang", "word").agg(F.sum("n").alias("n")).checkpoint()
     in_class = [F.sum(F.regexp_count("word", F.lit(f"[{c}]")) * F.col("n")).alias(f"c{i}") for i, c in enumerate(CLASSES)]
     totals = counts.groupBy("lang").agg(F.sum("n").alias("words"), F.sum(F.length("word") * F.col("n")).alias("letters"), *in_class)
     order = Window.partitionBy("lang").orderBy(F.desc("n"), "word")
@@ -66,18 +79,22 @@ def language_references(documents: DataFrame, text: str = "text", lang: str = "l
     return references
 
 
-def divergence(p: np.ndarray, q: np.ndarray) -> float:
-    """Jensen-Shannon distance of two distributions: 0 if equal, 1 if they share nothing."""
+def divergence(p: np.ndarray, q: np.ndarray) -> np.ndarray:
+    """Jensen-Shannon distance of distributions along the last axis: 0 if equal, 1 if they share nothing."""
     middle = (p + q) / 2
-    part = lambda a: float(np.sum(a[a > 0] * np.log2(a[a > 0] / middle[a > 0])))
-    return max(0.0, (part(p) + part(q)) / 2) ** 0.5
 
+    def part(a: np.ndarray) -> np.ndarray:
+        ratio = np.divide(a, middle, out=np.ones(middle.shape), where=(a > 0) & (middle > 0))
+        return np.sum(a * np.log2(ratio), axis=-1)
+
+    return np.sqrt(np.maximum(0.0, (part(p) + part(q)) / 2))
 
-def _repeated_window_words(words: list[str]) -> int:
+
+def _repeated_window_words(words: list[bytes]) -> int:
     """Words in 3-word windows that occur at least twice in the text, first occurrences included."""
-    windows = list(zip(words, words[1:], words[2:]))
-    if len(set(windows)) == len(windows):
+    if len(set(zip(words, words[1:], words[2:]))) == max(0, len(words) - 2):
         return 0
+    windows = list(zip(words, words[1:], words[2:]))
     counts, covered, total = Counter(windows), 0, 0
     for i, window in enumerate(windows):
         if counts[window] > 1:
@@ -86,24 +103,51 @@ def _repeated_window_words(words: list[str]) -> int:
     return total
 
 
-def _duplicate_lines(text: str) -> int:
-    lines = [line for line in text.split("\n") if line.strip(" \t\n\x0b\x0c\r")]
+def _duplicate_lines(text: bytes) -> int:
+    lines = [line for line in text.split(b"\n") if line.strip()]
     return len(lines) - len(set(lines))
 
 
-def _distances(words: list[str], text: str, references: list[dict], class_of: np.ndarray) -> tuple[float | None, float | None]:
-    """Distances of characters and of common words from the nearest language."""
-    if len(words) < LEAST_WORDS or not references:
-        return None, None
-    codes = np.frombuffer("".join(words).encode("utf-32-le"), "<u4")
-    classes = np.bincount(class_of[np.minimum(codes, 0xFFFF)], minlength=5) / len(codes)
-    counts, found = Counter(words), []
-    for reference in references:
-        shares = np.array(list(reference["words"].values()))
-        own = np.array([counts.get(w, 0) for w in reference["words"]]) / len(words)
-        word_distance = divergence(np.append(own, 1 - own.sum()), np.append(shares, max(0.0, 1 - shares.sum())))
-        found.append((divergence(classes, reference["classes"]), word_distance))
-    return min(c for c, _ in found), min(w for _, w in found)
+class _Measure:
+    """Measures texts, given as UTF-8, against the references of all languages at once."""
+
+    def __init__(self, references: list[dict]):
+        self.class_of = _class_table()
+        self.classes = np.array([r["classes"] for r in references])
+        # Every language's common words as positions in one vocabulary, padded with a word that never occurs.
+        vocabulary = sorted({w for r in references for w in r["words"]})
+        self.position = {w.encode(): i for i, w in enumerate(vocabulary)}
+        width = max((len(r["words"]) for r in references), default=0)
+        self.common = np.full((len(references), width), len(vocabulary))
+        shares = np.zeros((len(references), width + 1))
+        for i, reference in enumerate(references):
+            words = list(reference["words"])
+            self.common[i, : len(words)] = [self.position[w.encode()] for w in words]
+            shares[i, : len(words)] = list(reference["words"].values())
+        shares[:, width] = np.maximum(0.0, 1 - shares.sum(axis=1))
+        self.shares = shares
+
+    def word_distance(self, words: list[bytes]) -> float:
+        """Distance of the common words from the nearest language."""
+        known = [i for i in map(self.position.get, words) if i is not None]
+        own = np.bincount(known, minlength=len(self.position) + 1)[self.common] / len(words)
+        own = np.hstack([own, 1 - own.sum(axis=1, keepdims=True)])
+        return float(divergence(own, self.shares).min())
+
+    def __call__(self, text: bytes) -> tuple:
+        words = text.split()
+        codes = np.frombuffer(text.decode().encode("utf-32-le"), "<u4")
+        classes = np.bincount(self.class_of[np.minimum(codes, 0xFFFF)], minlength=6)[:5]
+        n, letters, repeated = len(words), int(classes.sum()), _repeated_window_words(words)
+        failed = n < LEAST_WORDS or 100 * repeated > 50 * n
+        class_distance = word_distance = None
+        near = True
+        if n >= LEAST_WORDS and len(self.classes):
+            class_distance = float(divergence(classes / letters, self.classes).min())
+            word_distance = self.word_distance(words)
+            near = class_distance <= MOST_CLASS_DISTANCE and word_distance <= MOST_WORD_DISTANCE
+        symbols = sum(map(text.count, SYMBOLS.encode()))
+        return n, letters, symbols, _duplicate_lines(text), repeated, failed, class_distance, word_distance, near and not failed
 
 
 def judge(documents: DataFrame, text: str = "text", lang: str = "lang") -> DataFrame:
@@ -114,7 +158,7 @@ def judge(documents: DataFrame, text: str = "text", lang: str = "lang") -> DataF
     near enough to a language in both respects. A null text has no words. Without
     any labelled language only the base rules count. Existing columns of these names are replaced.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(language_references(documents, text, lang))
+    shared = documents.sparkSession.sparkContext.broadcast(_Measure(language_references(documents, text, lang)))
     added = (
         "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long,"
         " base_failed boolean, class_distance double, word_distance double, kept boolean"
@@ -124,18 +168,9 @@ def judge(documents: DataFrame, text: str = "text", lang: str = "lang") -> DataF
     rest_names = rest.columns
 
     def measure(batches):
-        references, class_of, word = shared.value, _class_table(), re.compile(WORD)
         for batch in batches:
-            rows = []
-            for value in batch.column(batch.num_columns - 1).to_pylist():
-                value = value or ""
-                words = word.findall(value)
-                n, repeated = len(words), _repeated_window_words(words)
-                failed = n < 50 or 100 * repeated > 50 * n
-                classes, common = _distances(words, value, references, class_of)
-                near = classes is None or (classes <= MOST_CLASS_DISTANCE and common <= MOST_WORD_DISTANCE)
-                symbols = sum(value.count(c) for c in SYMBOLS)
-                rows.append((n, sum(map(len, words)), symbols, _duplicate_lines(value), repeated, failed, classes, common, near and not failed))
+            texts = batch.column(batch.num_columns - 1).cast(pa.binary()).to_pylist()
+            rows = [shared.value(text or b"") for text in texts]
             kinds = [pa.int64()] * 5 + [pa.bool_(), pa.float64(), pa.float64(), pa.bool_()]
             columns = [pa.array(c, k) for c, k in zip(zip(*rows), kinds)] if rows else [pa.array([], k) for k in kinds]
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], *columns], [*rest_names, *names])

@@ -55,6 +55,19 @@ def patch_by_key(table: DataFrame, patches: DataFrame, key: str, fields: Sequenc
     return Change(patched, unknown)
 
 
+def write_patched(change: Change, target: str) -> DataFrame:
+    """Store a patched table with its reports under the new folder ``target``; returns the stored table.
+
+    ``target/table`` holds the rows, ``target/unknown_keys`` the patch keys without
+    a row, and ``target/counts`` one row with the number of ``patched`` rows.
+    """
+    change.table.write.parquet(f"{target}/table")
+    stored = change.table.sparkSession.read.parquet(f"{target}/table")
+    change.report.write.parquet(f"{target}/unknown_keys")
+    stored.agg(F.count_if("patched").alias("patched")).write.parquet(f"{target}/counts")
+    return stored
+
+
 def delete_by_key(table: DataFrame, keys: DataFrame, key: str) -> Change:
     """Delete rows whose ``key`` is in ``keys``; report each requested key and whether it existed."""
     requested = keys.select(key).distinct()

@@ -33,9 +33,14 @@ def conform_population(rows: DataFrame) -> DataFrame:
 
 
 def population_reload(spark: SparkSession, rows: DataFrame, target: str) -> DataFrame:
-    """Replace the stored table at ``target`` with the file's rows; returns the stored rows."""
-    conform_population(rows).write.mode("overwrite").parquet(target)
-    return spark.read.parquet(target)
+    """Store the file's rows as a new table under the new folder ``target``; returns the stored rows.
+
+    ``target/table`` holds the rows and ``target/counts`` one row with the number ``loaded``.
+    """
+    conform_population(rows).write.parquet(f"{target}/table")
+    stored = spark.read.parquet(f"{target}/table")
+    stored.agg(F.count(F.lit(1)).alias("loaded")).write.parquet(f"{target}/counts")
+    return stored
 
 
 def search_filters(region: str | None = None, year: str | None = None, series: str | None = None) -> list[Column]:

@@ -38,14 +38,22 @@ def corrected_orders(recomputed: DataFrame) -> DataFrame:
     return recomputed.select("order_id", "user_id", "order_status", "order_date", F.col("new_total").alias("total_amount"))
 
 
+def repair_order_totals(orders: DataFrame, lines: DataFrame, target: str) -> DataFrame:
+    """Store the corrected orders under the new folder ``target``; returns old and new totals per order.
+
+    ``target/totals`` holds the comparison, ``target/orders`` the corrected table and
+    ``target/counts`` one row with the number of ``changed`` orders.
+    """
+    recompute_order_totals(orders, lines).write.parquet(f"{target}/totals")
+    totals = orders.sparkSession.read.parquet(f"{target}/totals")
+    corrected_orders(totals).write.parquet(f"{target}/orders")
+    totals.agg(F.count_if("changed").alias("changed")).write.parquet(f"{target}/counts")
+    return totals.select("order_id", "old_total", "new_total", "changed")
+
+
 def recompute_order_totals_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Write the corrected orders table to a new folder; return old and new totals per order."""
-    recomputed = recompute_order_totals(read_table(spark, folder, "shop_orders"), read_table(spark, folder, "order_lines"))
-    target = run_folder(spark, "shop_orders_corrected")
-    recomputed.write.parquet(target)
-    written = spark.read.parquet(target)
-    corrected_orders(written).write.parquet(f"{target}_orders")
-    return written.select("order_id", "old_total", "new_total", "changed")
+    orders, lines = read_table(spark, folder, "shop_orders"), read_table(spark, folder, "order_lines")
+    return repair_order_totals(orders, lines, run_folder(spark, "shop_orders_corrected"))
 
 
 def _rule(table: str, rule: str, count) -> F.Column:
@@ -64,9 +72,10 @@ def _enum(col: str, allowed) -> F.Column:
 
 
 def _orphans(child: DataFrame, ref: str, parent: DataFrame, key: str, table: str, rule: str) -> DataFrame:
-    refs = child.where(F.col(ref).isNotNull()).select(F.col(ref).alias("_tw_ref"))
-    missing = refs.join(parent.select(F.col(key).alias("_tw_ref")).distinct(), "_tw_ref", "left_anti")
-    return missing.agg(F.array(_rule(table, rule, F.count(F.lit(1)))).alias("r")).select(F.inline("r"))
+    # References are counted per key first, so a parent with a large share of the rows is one row in the join.
+    refs = child.where(F.col(ref).isNotNull()).groupBy(F.col(ref).alias("_tw_ref")).agg(F.count(F.lit(1)).alias("n"))
+    missing = refs.join(parent.select(F.col(key).alias("_tw_ref")), "_tw_ref", "left_anti")
+    return missing.agg(F.array(_rule(table, rule, F.coalesce(F.sum("n"), F.lit(0)))).alias("r")).select(F.inline("r"))
 
 
 def check_shop_constraints(
@@ -172,10 +181,21 @@ def delete_banned_users_detach_orders(users: DataFrame, orders: DataFrame) -> Ch
     return Change(users.where(~banned), detach_references(orders, gone, "user_id", "user_id"))
 
 
-def delete_banned_users_detach_orders_job(spark, folder):
-    change = delete_banned_users_detach_orders(read_table(spark, folder, "shop_users"), read_table(spark, folder, "shop_orders"))
-    target = run_folder(spark, "shop_banned_removed")
+def remove_banned_users(users: DataFrame, orders: DataFrame, target: str) -> DataFrame:
+    """Store the remaining users and detached orders under the new folder ``target``; returns the orders.
+
+    ``target/counts`` holds one row: ``deleted_users`` and ``detached_orders``.
+    """
+    change = delete_banned_users_detach_orders(users, orders)
     change.table.write.parquet(f"{target}/users")
     change.report.write.parquet(f"{target}/orders")
-    orders = spark.read.parquet(f"{target}/orders")
-    return orders.select("order_id", "user_id", "detached")
+    stored = users.sparkSession.read.parquet(f"{target}/orders")
+    deleted = users.agg(F.count_if(F.col("status") == "banned")).scalar()
+    counts = stored.agg(F.count_if("detached").alias("detached_orders"))
+    counts.select(deleted.alias("deleted_users"), "detached_orders").write.parquet(f"{target}/counts")
+    return stored.select("order_id", "user_id", "detached")
+
+
+def delete_banned_users_detach_orders_job(spark, folder):
+    users, orders = read_table(spark, folder, "shop_users"), read_table(spark, folder, "shop_orders")
+    return remove_banned_users(users, orders, run_folder(spark, "shop_banned_removed"))

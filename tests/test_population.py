@@ -20,6 +20,12 @@ def test_matches_sql(spark, folder, name, job):
     assert_same(job(spark, folder), folder, oracle(name))
 
 
+def test_reload_reports_the_number_of_rows(spark, folder, tmp_path):
+    rows = spark.read.parquet(f"{folder}/population_rows.parquet")
+    stored = table.population_reload(spark, rows, str(tmp_path / "run"))
+    assert spark.read.parquet(str(tmp_path / "run/counts")).first().loaded == stored.count() == rows.count()
+
+
 def test_unfiltered_delete_refused(spark, folder):
     stored = table._stored(spark, folder)
     with pytest.raises(UnfilteredDeleteError):

@@ -1,6 +1,10 @@
+import datetime as dt
+from decimal import Decimal
+
 import pytest
 from pyspark.sql import types as T
 
+from tablewright.operators.mutations import patch_by_key, write_patched
 from tablewright.plans.shop import accounts, oracle, transfer
 from tablewright.sources.delimited import EXPORT_TEXT, WAREHOUSE_TEXT, read_text, write_text
 from tests.oracle import assert_same
@@ -50,16 +54,39 @@ def test_update_one_changes_lowest_key(spark):
     assert got == {5: "banned", 2: "inactive", 3: None, 4: "active"}
 
 
-def test_recompute_hand_checked(spark):
-    # Hand-checkable orders: 201's stored total is stale, 202 has no lines.
-    orders = spark.sql(
-        "SELECT * FROM VALUES (200L, 200L, 'paid', TIMESTAMP'2024-01-25', 1329.98BD), "
-        "(201L, 201L, 'shipped', TIMESTAMP'2024-01-25', 139.98BD), (202L, 202L, 'pending', TIMESTAMP'2024-01-25', 89.99BD) "
-        "AS t(order_id, user_id, order_status, order_date, total_amount)"
-    ).selectExpr("order_id", "user_id", "order_status", "order_date", "cast(total_amount as decimal(12,2)) total_amount")
-    lines = spark.sql(
-        "SELECT * FROM VALUES (1L, 200L, 200L, 1, 1299.99BD), (2L, 200L, 201L, 1, 29.99BD), (3L, 201L, 202L, 1, 89.99BD) "
-        "AS t(order_item_id, order_id, product_id, quantity, unit_price)"
-    ).selectExpr("order_item_id", "order_id", "product_id", "quantity", "cast(unit_price as decimal(10,2)) unit_price")
-    got = {r.order_id: (str(r.new_total), r.changed) for r in accounts.recompute_order_totals(orders, lines).collect()}
-    assert got == {200: ("1329.98", False), 201: ("89.99", True), 202: ("0.00", True)}
+ORDERS = "order_id long, user_id long, order_status string, order_date timestamp, total_amount decimal(12,2)"
+LINES = "order_item_id long, order_id long, product_id long, quantity int, unit_price decimal(10,2)"
+
+
+def test_repaired_totals_are_stored_and_counted(spark, tmp_path):
+    # Order 1 is right, 2 has a stale total, 3 has no lines, 4 never had a total.
+    day = dt.datetime(2023, 6, 4)
+    stored = {1: "31.50", 2: "8.00", 3: "5.25", 4: None}
+    orders = spark.createDataFrame([(i, 7, "paid", day, t and Decimal(t)) for i, t in stored.items()], ORDERS)
+    prices = [(11, 1, 3, "10.50"), (12, 2, 2, "2.75"), (12, 2, 2, "2.75"), (13, 2, 1, "0.40"), (14, 4, 1, "6.00")]
+    lines = spark.createDataFrame([(i, o, 5, n, Decimal(p)) for i, o, n, p in prices], LINES)
+    got = accounts.repair_order_totals(orders, lines, str(tmp_path / "run")).collect()
+    assert {r.order_id: (str(r.new_total), r.changed) for r in got} == {
+        1: ("31.50", False), 2: ("5.90", True), 3: ("0.00", True), 4: ("6.00", True)
+    }
+    assert spark.read.parquet(str(tmp_path / "run/counts")).first().changed == 3
+    assert {str(r.total_amount) for r in spark.read.parquet(str(tmp_path / "run/orders")).collect()} == {"31.50", "5.90", "0.00", "6.00"}
+
+
+def test_removed_users_and_detached_orders_are_counted(spark, tmp_path):
+    users = spark.createDataFrame([(1, "banned"), (2, "active"), (3, None), (4, "banned")], "user_id long, status string")
+    orders = spark.createDataFrame([(10, 1), (11, 1), (12, 2), (13, None), (14, 99)], "order_id long, user_id long")
+    got = accounts.remove_banned_users(users, orders, str(tmp_path / "run")).collect()
+    assert {r.order_id: r.user_id for r in got} == {10: None, 11: None, 12: 2, 13: None, 14: 99}
+    assert tuple(spark.read.parquet(str(tmp_path / "run/counts")).first()) == (2, 2)
+    assert {r.user_id for r in spark.read.parquet(str(tmp_path / "run/users")).collect()} == {2, 3}
+
+
+def test_patched_table_is_stored_with_its_reports(spark, tmp_path):
+    users = spark.createDataFrame([(1, "a"), (2, "b")], "user_id long, status string")
+    patches = spark.createDataFrame([(2, None, ["status"]), (9, "x", ["status"])], "user_id long, status string, set_fields array<string>")
+    target = str(tmp_path / "run")
+    got = write_patched(patch_by_key(users, patches, "user_id", ["status"]), target).collect()
+    assert sorted(map(tuple, got)) == [(1, "a", False), (2, None, True)]
+    assert [r.user_id for r in spark.read.parquet(f"{target}/unknown_keys").collect()] == [9]
+    assert spark.read.parquet(f"{target}/counts").first().patched == 1

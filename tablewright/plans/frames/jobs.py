@@ -32,7 +32,7 @@ def _landed(spark: SparkSession, folder: str, job: str):
     feed = _feed(spark, folder)
     root = run_folder(spark, job)
     n_files = max(MIN_FILES, math.ceil(feed.count() / ROWS_PER_FILE))
-    chunks = arrival_chunks(feed, ["received_at", "msg_id"], n_files)
+    chunks = arrival_chunks(feed, ["received_at", "msg_id"], n_files, f"{root}/staging")
     return feed.schema, chunks, root, f"{root}/landing", n_files
 
 

@@ -99,13 +99,14 @@ def color_histograms(images: DataFrame) -> DataFrame:
 
 
 def histogram_vectors(images: DataFrame) -> DataFrame:
-    """(image_id, class_name, class_label, path, hist): the 96 fractions of each accepted image."""
+    """(image_id, class_name, class_label, path, hist, pixels): the 96 fractions of each accepted image, and its size."""
     ok = accepted(images)
     return ok.select(
         "image_id", "class_name", "class_label", "path",
         F.transform(
             channel_histograms("pixels", "n_channels"), lambda x: x / (F.col("height") * F.col("width"))
         ).alias("hist"),
+        (F.col("height") * F.col("width")).cast("long").alias("pixels"),
     )
 
 

@@ -1,16 +1,14 @@
 """Mask detection on camera frames with a saved network, in batch or per micro-batch.
 
 Each decodable frame's face boxes are padded inside the row (array functions,
-no shuffle); frames are then scored in Arrow batches: the image is decoded, each
-padded crop becomes its colour-histogram fractions, and the saved network gives
-the class-1 probability. A frame that cannot be decoded to pixels, or has no
-faces, or is scored without a network, gets count 0 and no detections.
+no shuffle); frames are then scored in Arrow batches: the caller's decoder turns the
+image into pixels, each padded crop becomes its colour-histogram fractions, and the
+saved network scores all crops of a batch at once. A frame that cannot be decoded to
+pixels, or has no faces, or is scored without a network, gets count 0 and no detections.
 """
 
 from __future__ import annotations
 
-import struct
-import zlib
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -41,75 +39,6 @@ def padded_faces(ratio: float = 0.1) -> Column:
     return F.transform(F.coalesce("faces", F.array()), pad)
 
 
-def _unfilter(raw: bytes, width: int, height: int, bpp: int) -> np.ndarray:
-    stride = width * bpp
-    out = np.zeros((height, stride), dtype=np.uint8)
-    prev = np.zeros(stride, dtype=np.int32)
-    pos = 0
-    for y in range(height):
-        kind = raw[pos]
-        line = np.frombuffer(raw, dtype=np.uint8, count=stride, offset=pos + 1).astype(np.int32)
-        pos += stride + 1
-        if kind in (0, 2):
-            cur = line if kind == 0 else (line + prev) & 0xFF
-            out[y] = cur
-            prev = cur
-            continue
-        cur = np.zeros(stride, dtype=np.int32)
-        for i in range(stride):
-            a = cur[i - bpp] if i >= bpp else 0
-            b = prev[i]
-            c = prev[i - bpp] if i >= bpp else 0
-            if kind == 0:
-                pred = 0
-            elif kind == 1:
-                pred = a
-            elif kind == 2:
-                pred = b
-            elif kind == 3:
-                pred = (a + b) // 2
-            else:
-                pa, pb, pc = abs(b - c), abs(a - c), abs(a + b - 2 * c)
-                pred = a if pa <= pb and pa <= pc else (b if pb <= pc else c)
-            cur[i] = (line[i] + pred) & 0xFF
-        out[y] = cur
-        prev = cur
-    return out.reshape(height, width, bpp)
-
-
-def decode_png(data: bytes) -> np.ndarray | None:
-    """8-bit grey, RGB or RGBA non-interlaced PNG to an H x W x 3 array; None otherwise."""
-    if data[:8] != b"\x89PNG\r\n\x1a\n":
-        return None
-    pos, idat, header = 8, [], None
-    try:
-        while pos + 8 <= len(data):
-            length, kind = struct.unpack(">I4s", data[pos:pos + 8])
-            body = data[pos + 8:pos + 8 + length]
-            pos += 12 + length
-            if kind == b"IHDR":
-                header = struct.unpack(">IIBBBBB", body)
-            elif kind == b"IDAT":
-                idat.append(body)
-            elif kind == b"IEND":
-                break
-        if header is None:
-            return None
-        width, height, depth, color, _, _, interlace = header
-        channels = {0: 1, 2: 3, 6: 4}.get(color)
-        if depth != 8 or channels is None or interlace:
-            return None
-        img = _unfilter(zlib.decompress(b"".join(idat)), width, height, channels)
-    except (struct.error, zlib.error, ValueError, IndexError):
-        return None
-    return np.repeat(img, 3, axis=2) if channels == 1 else img[..., :3]
-
-
-def decode_image(data: bytes, mime: str | None) -> np.ndarray | None:
-    """Default decoder: PNG only (other formats need a caller-supplied codec)."""
-    return decode_png(data) if mime == "png" else None
-
-
 def crop_features(img: np.ndarray, box: dict) -> np.ndarray | None:
     crop = img[box["y"]:box["y"] + box["h"], box["x"]:box["x"] + box["w"]]
     if crop.size == 0:
@@ -122,35 +51,39 @@ def crop_features(img: np.ndarray, box: dict) -> np.ndarray | None:
 def score_frames(
     frames: DataFrame,
     network_path: str | None,
-    decoder: Callable[[bytes, str | None], np.ndarray | None] = decode_image,
+    decoder: Callable[[bytes, str | None], np.ndarray | None] | None = None,
     threshold: float = 0.5,
 ) -> DataFrame:
-    """Detections per frame: label, confidence (4 decimals) and padded box for each face."""
+    """Detections per frame: label, confidence (4 decimals) and padded box for each face.
+
+    ``decoder`` takes an image's bytes and type (jpeg, png or webp) and returns its
+    pixels (height x width x 3), or None; without one no frame counts as decoded.
+    """
     with_boxes = frames.select("msg_id", "client_id", "frame_no", "image", "mime", padded_faces().alias("boxes"))
+    spark = frames.sparkSession
+    shared = spark.sparkContext.broadcast(load_network(spark, network_path) if network_path else None)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        net = load_network(network_path) if network_path else None
-        classes = [str(c) for c in net["classes"]] if net is not None else []
+        net = shared.value
         for pdf in batches:
-            decoded, counts, detections = [], [], []
-            for image, mime, boxes in zip(pdf["image"], pdf["mime"], pdf["boxes"]):
-                img = decoder(bytes(image), mime) if image is not None else None
-                found = []
-                if img is not None and net is not None and boxes is not None:
-                    for box in boxes:
-                        feats = crop_features(img, box)
-                        if feats is None:
-                            continue
-                        p1 = float(network_forward(net, feats[None, :])[0, 1])
-                        label = classes[1] if p1 > threshold else classes[0]
-                        conf = round(p1 if p1 > threshold else 1 - p1, 4)
-                        found.append({"label": label, "confidence": conf, "box": dict(box)})
+            decoded, crops, places = [], [], []
+            for row, (image, mime, boxes) in enumerate(zip(pdf["image"], pdf["mime"], pdf["boxes"])):
+                img = decoder(bytes(image), mime) if decoder and image is not None else None
                 decoded.append(img is not None)
-                counts.append(len(found))
-                detections.append(found)
+                for box in boxes if img is not None and net is not None and boxes is not None else []:
+                    found = crop_features(img, box)
+                    if found is not None:
+                        crops.append(found)
+                        places.append((row, dict(box)))
+            detections = [[] for _ in decoded]
+            scores = network_forward(net, np.stack(crops))[:, 1] if crops else []
+            for (row, box), p1 in zip(places, scores):
+                label = str(net["classes"][int(p1 > threshold)])
+                confidence = round(float(p1 if p1 > threshold else 1 - p1), 4)
+                detections[row].append({"label": label, "confidence": confidence, "box": box})
             yield pd.DataFrame({
                 "msg_id": pdf["msg_id"], "client_id": pdf["client_id"], "frame_no": pdf["frame_no"],
-                "decoded": decoded, "count": np.asarray(counts, dtype=np.int32), "detections": detections,
+                "decoded": decoded, "count": np.asarray([len(d) for d in detections], dtype=np.int32), "detections": detections,
             })
 
     return with_boxes.mapInPandas(run, DETECTION_SCHEMA)

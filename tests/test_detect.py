@@ -19,18 +19,12 @@ def _png(img: np.ndarray) -> bytes:
         b"IDAT", zlib.compress(raw)) + chunk(b"IEND", b"")
 
 
-def test_png_round_trip():
-    img = np.random.default_rng(3).integers(0, 256, size=(5, 7, 3), dtype=np.uint8)
-    assert np.array_equal(detect.decode_png(_png(img)), img)
-    assert detect.decode_png(b"\x89PNG\r\n\x1a\nnot really") is None
-
-
 def test_detect_counts_zero_without_pixels_or_model(spark, folder):
     rows = jobs.frame_detect_masks(spark, folder, None).collect()
     assert rows and all(r["count"] == 0 and r.detections == [] for r in rows)
 
 
-def test_detect_scores_decodable_png_frames(spark, tmp_path, folder):
+def test_detect_scores_frames_with_the_callers_decoder(spark, tmp_path, folder):
     import base64
 
     from tablewright.plans.images.learn import train_and_save_network
@@ -45,7 +39,7 @@ def test_detect_scores_decodable_png_frames(spark, tmp_path, folder):
         "msg_id long, client_id string, frame_no int, width int, height int, payload string, "
         "faces array<struct<x:int,y:int,w:int,h:int>>",
     )
-    got = {r.msg_id: r for r in detect.score_frames(decode_frames(frames), path).collect()}
+    got = {r.msg_id: r for r in detect.score_frames(decode_frames(frames), path, lambda image, mime: img).collect()}
     assert got[1].decoded and got[1]["count"] == 2 and len(got[1].detections) == 2
     assert got[2]["count"] == 0
     assert all(0.5 <= d.confidence <= 1.0 for d in got[1].detections)

@@ -9,7 +9,6 @@ are fitted on a bounded sample of labelled documents and applied to whole texts.
 from __future__ import annotations
 
 import itertools
-import re
 
 import numpy as np
 import pyarrow as pa
@@ -33,7 +32,6 @@ FAMILIES = {
 #: Spark cuts the ranked rows down before it shuffles them; beyond, all texts would move.
 FEATURES, SAMPLE = 2048, 1000
 _BLOCK = 1 << 20
-_LETTER = re.compile(r"[^\W\d_]")
 
 
 def features(text: str) -> np.ndarray:
@@ -119,7 +117,7 @@ def predict(documents: DataFrame, model: dict, text: str = "text") -> DataFrame:
         for batch in batches:
             found = []
             for value in batch.column(batch.num_columns - 1).to_pylist():
-                if not families or value is None or not _LETTER.search(value):
+                if not families or value is None or not any(map(str.isalpha, value)):
                     found.append(("und", 0.0))
                     continue
                 values = dict(zip(keys, weights @ features(value) + offsets, strict=True))

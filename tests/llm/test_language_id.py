@@ -13,9 +13,9 @@ def test_held_out_documents_are_recognised(spark):
 
 
 def test_odd_texts_and_single_languages(spark):
-    rows = [(1, None, "de"), (2, "", "de"), (3, "12 ... !?", None), (4, "ein Wort", "de"), (5, "x" * 300_000, None), (6, "ß", "xx")]
+    rows = [(1, None, "de"), (2, "", "de"), (3, "12 ... !?", None), (4, "ein Wort", "de"), (5, "x" * 300_000, None), (6, "ß", "xx"), (7, "½ ²", None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string").selectExpr("*", "7 as score")
     got = {r.doc_id: r for r in predict(docs, train(docs.where("doc_id < 6"))).collect()}
-    assert [got[i].lang_pred for i in range(1, 7)] == ["und", "und", "und", "de", "de", "de"]
+    assert [got[i].lang_pred for i in range(1, 8)] == ["und", "und", "und", "de", "de", "de", "und"]
     assert {r.lang_pred for r in predict(docs, train(docs.limit(0))).collect()} == {"und"}
     assert predict(docs.limit(0), train(docs)).collect() == []

@@ -9,7 +9,8 @@ its earliest line.
 
 Most lines have no near line. Since one changed word leaves the first or the
 second half of a line as it was, variants are made only for lines that share a
-half with a different line.
+half with a different line. In a line of few words one changed word is a large
+part, so those count as repeats only when they are equal.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tablewright.session import ensure_checkpoint_dir, read_table
 
-#: Shorter lines repeat by chance and stay.
+#: Shorter lines are near by chance; only equal ones count as repeats.
 MIN_WORDS = 5
 
 
@@ -60,33 +61,32 @@ def _half_keys() -> Column:
     return F.array(*keys)
 
 
-def _lines(documents: DataFrame, text: str, min_words: int) -> DataFrame:
-    """``at`` (place: id, null last, and line number), ``line`` and its number of ``words``."""
+def _lines(documents: DataFrame, text: str) -> DataFrame:
+    """``at`` (place: id, null last, and line number), ``line`` and its number of ``words``, for lines with any."""
     rows = documents.select("doc_id", F.posexplode(F.split(_normal(F.col(text)), "\n", -1)).alias("no", "line"))
     spaces = F.octet_length("line") - F.octet_length(F.replace("line", F.lit(" "), F.lit("")))
     at = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "no").alias("at")
-    # A line of fewer words equals what precedes its last space.
-    enough = (F.col("line") != F.substring_index("line", " ", min_words - 1)) if min_words > 1 else (F.col("line") != "")
-    return rows.where(enough).select(at, "line", (spaces + 1).alias("words"))
+    return rows.where("line != ''").select(at, "line", (spaces + 1).alias("words"))
 
 
 def repeated_lines(documents: DataFrame, text: str = "text", min_words: int = MIN_WORDS) -> DataFrame:
-    """Lines of at least ``min_words`` words that equal or are near to an earlier line.
+    """Lines that equal an earlier line or, from ``min_words`` words on, are near to one that long.
 
+    Lines without a word are never repeats.
     Lines are ordered by ``doc_id`` (null last) and place in the text. Returns
     ``doc_id``, ``line_no`` (from 0), ``line_hash``, and ``first_doc_id`` and
     ``first_line_no`` of the earliest line that it repeats. Rows that repeat an id
     share its place in the order, so equal rows are treated alike.
     """
     ensure_checkpoint_dir(documents.sparkSession)
-    lines = _lines(documents, text, min_words)
-    slim = lines.select("at", F.xxhash64("line").alias("hash"), _half_keys().alias("halves")).checkpoint()
+    lines, long = _lines(documents, text), F.col("words") >= min_words
+    slim = lines.select("at", F.xxhash64("line").alias("hash"), F.when(long, _half_keys()).alias("halves")).checkpoint()
     distinct = slim.groupBy("hash").agg(F.min("at").alias("at"), F.count("*").alias("copies"), F.first("halves").alias("halves"))
     halves = distinct.select("hash", "at", F.explode("halves").alias("half"))
     shared = halves.groupBy("half").agg(F.min("hash").alias("low"), F.max("hash").alias("high")).where("low != high").select("half")
     candidates = halves.join(shared, "half", "left_semi").select("hash", "at").distinct().checkpoint()
 
-    whole = _only_likely(lines.withColumn("hash", F.xxhash64("line")), candidates).join(candidates.withColumnRenamed("at", "earliest"), "hash").where("at = earliest").drop("earliest").checkpoint()
+    whole = _only_likely(lines.where(long).withColumn("hash", F.xxhash64("line")), candidates).join(candidates.withColumnRenamed("at", "earliest"), "hash").where("at = earliest").drop("earliest").checkpoint()
     deleted = F.explode(F.sequence(F.lit(-1), F.col("words") - 1)).alias("place")
     rest = F.trim(F.concat(_first(F.col("place")), F.lit(" "), _first(F.col("place") + 1 - F.col("words"))))
     variant = F.when(F.col("place") < 0, F.col("line")).otherwise(rest)

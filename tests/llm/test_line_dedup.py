@@ -12,6 +12,10 @@ def _near(a, b):
     return any(b[:i] + b[i + 1 :] == a for i in range(len(b)))
 
 
+def _repeats(a, b, min_words):
+    return a != [] and (a == b or min(len(a), len(b)) >= min_words and _near(a, b))
+
+
 def _by_hand(rows, min_words):
     lines = [
         ((doc is None, doc or 0, no), line.split(), r)
@@ -21,7 +25,7 @@ def _by_hand(rows, min_words):
     for r, (doc, text) in enumerate(rows):
         kept = [
             line for no, line in enumerate((text or "").split("\n"))
-            if len(line.split()) < min_words or not any(at < (doc is None, doc or 0, no) and len(w) >= min_words and _near(line.split(), w) for at, w, _ in lines)
+            if not any(at < (doc is None, doc or 0, no) and _repeats(line.split(), w, min_words) for at, w, _ in lines)
         ]
         out.append((doc, None if text is None else "\n".join(kept)))
     return sorted(out, key=str)
@@ -48,5 +52,11 @@ def test_kept_lines_equal_brute_force(spark):
     assert sum(r.lines_dropped for r in got) > 20
 
 
+def test_short_lines_go_only_when_equal(spark):
+    rows = [(1, "Home\n\nAbout us\nread more here"), (2, "Home\n\n About  us\nread more there\nHome"), (3, "About\nHome")]
+    got = drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: (r.text, r.lines_dropped) for r in got} == {1: (rows[0][1], 0), 2: ("\nread more there", 3), 3: ("About", 1)}
+
+
 def test_no_rows(spark):
     assert drop_repeated_lines(spark.createDataFrame([], "doc_id long, text string")).collect() == []

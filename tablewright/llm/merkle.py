@@ -2,7 +2,8 @@
 
 A paragraph is a line and a section a run of paragraphs that ends where a
 paragraph's own hash says so; an insertion therefore changes few sections. Long
-lines are cut into phrases of a few words. Every branch is hashed over its
+lines are cut into phrases of a few words, which end where a word's own hash says
+so; a word inserted or removed therefore changes few phrases. Every branch is hashed over its
 children, so equal roots mean equal texts, and the branches that differ show where
 texts differ.
 """
@@ -12,6 +13,8 @@ from __future__ import annotations
 import hashlib
 import re
 from collections import Counter
+from itertools import pairwise
+from zlib import crc32
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -19,8 +22,9 @@ from pyspark.sql import functions as F
 
 from tablewright.session import read_table
 
-PHRASE_WORDS = 4
-_PHRASE = re.compile(r"\s*(?:\S+\s*){1,%d}|\s+" % PHRASE_WORDS)
+#: One word in so many ends its phrase. Where none does, a phrase ends after ``LONGEST_PHRASE`` words.
+PHRASE_WORDS, LONGEST_PHRASE = 4, 16
+_WORD = re.compile(r"\s*\S+|\s+")
 #: One paragraph in so many ends its section.
 SECTION_PARAGRAPHS = 8
 
@@ -29,6 +33,17 @@ def _hash(data: str, digits: int) -> str:
     return hashlib.blake2b(data.encode(), digest_size=digits // 2).hexdigest()
 
 
+def _cut(line: str) -> list[str]:
+    """The phrases of a line, with the spaces between them."""
+    words, cuts = _WORD.findall(line), [0]
+    ends = [i for i, word in enumerate(words, 1) if crc32(word.lstrip().encode()) % PHRASE_WORDS == 0]
+    for end in [*ends, len(words)]:
+        cuts += range(cuts[-1] + LONGEST_PHRASE, end, LONGEST_PHRASE)
+        if end > cuts[-1]:
+            cuts.append(end)
+    return ["".join(words[a:b]) for a, b in pairwise(cuts)]
+
+
 def fingerprint(text: str | None) -> str:
     """``root|section/section/...``; a section is its hash, ``:`` and its paragraphs joined by ``.``; a paragraph is its phrases' hashes.
 
@@ -37,7 +52,7 @@ def fingerprint(text: str | None) -> str:
     text = text or ""
     sections, paragraphs = [], []
     for line in text.split("\n"):
-        paragraphs.append("".join([_hash(phrase, 6) for phrase in _PHRASE.findall(line)]))
+        paragraphs.append("".join([_hash(phrase, 6) for phrase in _cut(line)]))
         if int(_hash(paragraphs[-1], 2), 16) % SECTION_PARAGRAPHS == 0:
             sections.append(".".join(paragraphs))
             paragraphs = []

@@ -13,6 +13,16 @@ def test_equal_roots_and_located_edits():
     assert merkle.fingerprint(None) == merkle.fingerprint("") and merkle.likeness(merkle.fingerprint(""), a) == 0
 
 
+def test_one_word_more_or_less_in_a_long_line():
+    words = [f"word{i * i % 997}" for i in range(400)]
+    whole = merkle.fingerprint(" ".join(words))
+    for at in (0, 1, 200, 399):
+        more, less = [*words[:at], "new", *words[at:]], words[:at] + words[at + 1 :]
+        assert all(0.9 < merkle.likeness(whole, merkle.fingerprint(" ".join(w))) < 1 for w in (more, less))
+    same = merkle.fingerprint("again " * 3000)
+    assert merkle.likeness(same, merkle.fingerprint("new " + "again " * 3000)) > 0.9
+
+
 def test_next_document_by_descending_id(spark):
     ids = [*range(0, 300, 3), 7, 7, None]
     rows = [(i, None if i == 9 else f"text {i} {n}" * 5) for n, i in enumerate(ids)]

@@ -22,6 +22,9 @@ DAMPING, STEPS = 0.85, 12
 THRESHOLD = 0.5
 _URL = r"(?s)^.*?://([^/?#]*)([^?#]*)"
 _LINK = r"""(?i)<a\s[^>]*?href\s*=\s*["']?(?:https?:)?//([^/?#"'\s>]+)"""
+#: Domains under which anybody can register a name, such as co.uk, and numeric addresses, whose parts are no domains.
+_REGISTRY = r"(^|\.)(ac|co|com|edu|go|gov|mil|ne|net|or|org)\.[a-z][a-z](:\d*)?$"
+_ADDRESS = r"^[\d.]+(:\d*)?$|\.\.|^\.|\.$|\["
 
 Rule = tuple[str, str]
 #: Verdict and place of each rule.
@@ -52,16 +55,24 @@ def fitting_rule(host: Column, path: Column, rules: tuple[Rule, ...]) -> Column:
     return found
 
 
+def _kin(hosts: DataFrame) -> DataFrame:
+    """(src, dst): every host with its parent domain, that with its own, and so on up to the registered domain."""
+    labels = F.split("host", r"\.")
+    above = F.size(labels) - F.when(F.rlike("host", F.lit(_REGISTRY)), 3).otherwise(2)
+    domain = lambda i: F.array_join(F.slice(labels, i, F.size(labels)), ".")
+    pairs = F.transform(F.sequence(F.lit(1), F.greatest(above, F.lit(1))), lambda i: F.struct(domain(i).alias("src"), domain(i + 1).alias("dst")))
+    return hosts.select(F.inline(F.when((above > 0) & ~F.rlike("host", F.lit(_ADDRESS)), pairs)))
+
+
 def host_links(pages: DataFrame) -> DataFrame:
     """Distinct links (src, dst) between different hosts.
 
-    Taken from the pages' absolute links. A host and its parent domain (not a
-    top-level one), where both have pages, are run by the same people and link both ways.
+    Taken from the pages' absolute links. A host and its parent domain (not one under
+    which anybody can register) are run by the same people and link both ways. Parent
+    domains without pages count too, so that all hosts of one domain are connected.
     """
     linked = pages.select(F.col("host").alias("src"), F.explode(F.array_distinct(F.regexp_extract_all("html", F.lit(_LINK), 1))).alias("dst")).withColumn("dst", _lower(F.col("dst")))
-    hosts = pages.select("host").distinct()
-    parents = hosts.select(F.col("host").alias("child"), F.regexp_extract("host", r"^[^.]+\.(.+\..+)$", 1).alias("host")).join(hosts, "host")
-    kin = parents.select(F.col("child").alias("src"), F.col("host").alias("dst"))
+    kin = _kin(pages.select("host").distinct())
     return linked.union(kin).union(kin.select("dst", "src")).where("src != dst and src != '' and dst != ''").distinct()
 
 

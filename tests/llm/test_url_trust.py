@@ -1,6 +1,6 @@
 import numpy as np
 
-from tablewright.llm.url_trust import judge_urls, spread
+from tablewright.llm.url_trust import host_links, judge_urls, spread
 
 
 def _link(*hosts):
@@ -30,6 +30,16 @@ def test_rules_and_linked_hosts(spark):
     assert {r.verdict for r in judge_urls(pages, rules=()).collect()} == {"allow"}
 
 
+def test_hosts_of_one_domain_share_trust(spark):
+    urls = ["x.shop.com/de/", "y.shop.com/", "bad.co.uk/", "good.co.uk/", "1.2.3.4/", "9.2.3.4/", "a.b.c.good.co.uk/"]
+    pages = spark.createDataFrame([(i, "http://" + u, None) for i, u in enumerate(urls)], "page_id long, url string, html string")
+    rules = (("block", "shop.com/de/"), ("block", "bad.co.uk/"), ("block", "1.2.3.4/"))
+    assert {r.page_id for r in judge_urls(pages, rules).collect() if r.verdict == "block"} == {0, 1, 2, 4}
+    links = host_links(pages.selectExpr("split(url, '/')[2] as host", "html")).collect()
+    up = {("x.shop.com", "shop.com"), ("y.shop.com", "shop.com"), ("a.b.c.good.co.uk", "b.c.good.co.uk"), ("b.c.good.co.uk", "c.good.co.uk"), ("c.good.co.uk", "good.co.uk")}
+    assert {tuple(r) for r in links} == up | {(b, a) for a, b in up}
+
+
 def test_scores_equal_the_matrix_form(spark):
     links = [(0, 1), (1, 2), (2, 0), (0, 3), (3, 1), (4, 0)]
     seeds = [(0, 1.0, 0.0), (2, 0.0, 0.5), (4, 0.25, 0.75)]

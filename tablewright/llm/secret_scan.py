@@ -4,7 +4,8 @@ Known forms are found by pattern. Other candidates are long runs of the characte
 that keys are written in. A window slides over each; its Shannon entropy follows
 from the counts of the one character that enters and the one that leaves. A
 candidate is reported when a window reaches the threshold of its character class
-and no allow-list pattern fits it. Everything is a Spark SQL expression on the row.
+and no allow-list pattern fits it. Known forms and placeholder words inside a
+candidate are cut out first, and what stands beside them is judged alone. Everything is a Spark SQL expression on the row.
 """
 
 from __future__ import annotations
@@ -26,8 +27,9 @@ ALLOWED = (
     "^[A-Za-z]+([-_/=+][A-Za-z]*)*$",
     "^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$",
     "^[0-9+/_=-]+$",
-    "(?i)example|abcdefghij|0123456789",
 )
+#: Words of placeholders and alphabets.
+HARMLESS = ("example", "abcdefghij", "0123456789")
 _SPAN = "array<struct<start:int,rank:int,stop:int,value:string>>"
 _BLOCK = 500
 
@@ -82,12 +84,34 @@ def highest_entropy(value: Column, window: int = WINDOW) -> Column:
     return F.aggregate(F.sequence(F.lit(1), F.greatest(F.length(value), F.lit(1))), start, step, lambda s: s["best"])
 
 
-def _looks_random(value: Column) -> Column:
+def _allowed(value: Column) -> Column:
     allowed = F.lit(False)
     for pattern in ALLOWED:
         allowed |= F.rlike(value, F.lit(pattern))
+    return allowed
+
+
+def _parts(run: Column, known: Column) -> Column:
+    """``run``, or what is left of it, where long enough, beside the spans ``known`` and harmless words."""
+    inside = F.filter(known, lambda b: (b["start"] < run["stop"]) & (run["start"] < b["stop"]))
+
+    def blank(value, b):
+        start, stop = F.greatest(b["start"] - run["start"], F.lit(0)), F.least(b["stop"], run["stop"]) - run["start"]
+        return F.concat(F.substring(value, F.lit(1), start), F.repeat(F.lit(" "), stop - start), F.substring(value, stop + 1, F.length(value)))
+
+    rest = F.aggregate(inside, run["value"], blank)
+    for word in HARMLESS:
+        rest = F.regexp_replace(rest, f"(?i){word}", " " * len(word))
+    place = lambda s: F.struct((s["start"] + run["start"]).alias("start"), s["rank"].alias("rank"), (s["stop"] + run["start"]).alias("stop"), s["value"].alias("value"))
+    # A part can begin with the separator that joined it to what was cut out.
+    parts = F.filter(find_spans(rest, CANDIDATE, 3), lambda s: ~_allowed(F.regexp_replace(s["value"], "^[+/_=-]+", "")))
+    touched = (F.size(inside) > 0) | F.rlike(run["value"], F.lit("(?i)" + "|".join(HARMLESS)))
+    return F.when(touched, F.transform(parts, place)).otherwise(F.array(run))
+
+
+def _looks_random(value: Column) -> Column:
     least = F.when(F.rlike(value, F.lit("^[0-9a-fA-F]+$")), HEX_BITS).otherwise(BASE64_BITS)
-    return F.when(allowed, False).otherwise(highest_entropy(value) >= least)
+    return F.when(_allowed(value), False).otherwise(highest_entropy(value) >= least)
 
 
 def _listed(spans: Column, kinds: tuple[str, ...]) -> Column:
@@ -101,15 +125,15 @@ KINDS = ("assign", "access", "hex", "entropy")
 def scan(documents: DataFrame, text: str = "text", spans: str = "secrets") -> DataFrame:
     """Add ``spans``: every secret as (start, rank, stop, value), rank being the place of its kind in ``KINDS``.
 
-    Places count code points, the stop excluded. Strings that only look random are
-    left out where a known form already covers part of them. A null or empty text
+    Places count code points, the stop excluded. Strings that only look random
+    never overlap a known form. A null or empty text
     has none. All rows and other columns stay; an existing column ``spans`` is replaced.
     """
     content = F.coalesce(F.col(text), F.lit(""))
     base = F.concat(find_spans(content, ASSIGN, 0, 1, 12), find_spans(content, ACCESS, 1), find_spans(content, HEX, 2))
     rows = documents.withColumn("_base", base).withColumn("_candidates", find_spans(content, CANDIDATE, 3))
-    free = lambda c: ~F.exists("_base", lambda b: (b["start"] < c["stop"]) & (c["start"] < b["stop"]))
-    more = F.filter(F.filter("_candidates", free), lambda c: _looks_random(c["value"]))
+    parts = F.flatten(F.transform("_candidates", lambda c: _parts(c, F.col("_base"))))
+    more = F.filter(parts, lambda c: _looks_random(c["value"]))
     return rows.withColumn(spans, F.array_sort(F.concat("_base", more))).drop("_base", "_candidates")
 
 

@@ -18,16 +18,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablewright.llm.bitmap import only_likely
 from tablewright.session import ensure_checkpoint_dir, read_table
 
 #: Shorter lines are near by chance; only equal ones count as repeats.
 MIN_WORDS = 5
 
 
-#: Numbers of a set's bitmap, 64 bits each: about 12 MB when broadcast, whatever the set's size.
-BITMAP = 1 << 19
-
-
 def _normal(text: Column) -> Column:
     """The text with single spaces between words and none around a line; most texts are so already."""
     odd = F.lit(False)
@@ -37,17 +34,6 @@ def _normal(text: Column) -> Column:
     return F.trim(F.when(odd, F.regexp_replace(plain, " +", " ")).otherwise(text))
 
 
-def _only_likely(rows: DataFrame, wanted: DataFrame, column: str = "hash") -> DataFrame:
-    """``rows`` without most of those whose ``column``, a hash, is not in ``wanted``.
-
-    A bitmap of the wanted hashes is broadcast. It never drops a wanted row; the
-    larger the set, the more others stay, so what follows has to bear them.
-    """
-    slot, bit = F.pmod(column, F.lit(BITMAP)), F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftrightunsigned(column, 58).cast("int"))
-    bitmap = wanted.select(slot.alias("_slot"), bit.alias("_bit")).groupBy("_slot").agg(F.bit_or("_bit").alias("_bits"))
-    return rows.withColumn("_slot", slot).join(F.broadcast(bitmap), "_slot").where(F.col("_bits").bitwiseAND(bit) != 0).drop("_slot", "_bits")
-
-
 def _first(n: Column) -> Column:
     return F.call_function("substring_index", F.col("line"), F.lit(" "), n)
 
@@ -86,7 +72,7 @@ def repeated_lines(documents: DataFrame, text: str = "text", min_words: int = MI
     shared = halves.groupBy("half").agg(F.min("hash").alias("low"), F.max("hash").alias("high")).where("low != high").select("half")
     candidates = halves.join(shared, "half", "left_semi").select("hash", "at").distinct().checkpoint()
 
-    whole = _only_likely(lines.where(long).withColumn("hash", F.xxhash64("line")), candidates).join(candidates.withColumnRenamed("at", "earliest"), "hash").where("at = earliest").drop("earliest").checkpoint()
+    whole = only_likely(lines.where(long).withColumn("hash", F.xxhash64("line")), candidates).join(candidates.withColumnRenamed("at", "earliest"), "hash").where("at = earliest").drop("earliest").checkpoint()
     deleted = F.explode(F.sequence(F.lit(-1), F.col("words") - 1)).alias("place")
     rest = F.trim(F.concat(_first(F.col("place")), F.lit(" "), _first(F.col("place") + 1 - F.col("words"))))
     variant = F.when(F.col("place") < 0, F.col("line")).otherwise(rest)
@@ -95,7 +81,7 @@ def repeated_lines(documents: DataFrame, text: str = "text", min_words: int = MI
     )
     # Most variants are alone; only the others are grouped with all they carry.
     repeated = variants.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
-    variants = _only_likely(variants, repeated, "key").checkpoint()
+    variants = only_likely(variants, repeated, "key").checkpoint()
     same_place = variants.groupBy("key", "check", "place").agg(F.min("at").alias("first"))
     whole_line, shorter = F.min(F.when(F.col("place") < 0, F.col("first"))), F.min(F.when(F.col("place") >= 0, F.col("first")))
     any_place = same_place.groupBy("key", "check").agg(whole_line.alias("whole_line"), shorter.alias("shorter"))

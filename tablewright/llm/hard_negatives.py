@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tablewright.session import read_table
+from tablewright.session import ensure_checkpoint_dir, read_table
 
 #: Rows of a candidate block and anchors that meet in one task.
 BLOCK_ROWS, BLOCK_ANCHORS = 16_384, 512
@@ -169,9 +169,10 @@ def hard_negatives(
         whole = whole.where(~F.exists("vector", lambda x: x.isNull()))
         return whole.groupBy("id").agg(F.min(F.struct("label", "vector")).alias("row")).select("id", "row.label", "row.vector")
 
+    ensure_checkpoint_dir(vectors.sparkSession)
     rows, asked = clean(vectors), clean(anchors)
     best = _blocks(rows, asked).applyInArrow(_positives(positives), "anchor_id long, positive_id long, positive_score long")
-    best = _top(best, ["anchor_id"], "positive", positives)
+    best = _top(best, ["anchor_id"], "positive", positives).checkpoint()
     # A window above zero needs a positive score of zero or more.
     windows = best.where("positive_score >= 0").groupBy(F.col("anchor_id").alias("id")).agg(F.collect_list(F.struct("positive_id", "positive_score")).alias("positives"))
     found = _blocks(rows, asked.join(windows, "id")).applyInArrow(

@@ -1,4 +1,4 @@
-"""Frame jobs over ``frame_feed``, replayed as a file stream in arrival order.
+"""Frame jobs over ``frame_feed`` and ``gate_frames``, replayed as a file stream in arrival order.
 
 Each job replays the table into a fresh landing folder and runs its stream
 with ``trigger(availableNow=True)``. The ingest job stops after half the
@@ -11,11 +11,13 @@ from __future__ import annotations
 import math
 
 from pyspark.sql import DataFrame, SparkSession
-
 from pyspark.sql import functions as F
 
+from tablewright.plans.images.classifier import ImageClassifier, fit_logistic, labelled_features
 from tablewright.session import read_table, run_folder
 from tablewright.streaming import frames as fs
+from tablewright.streaming.detect import score_batch, unmasked_by_camera, watch_masks
+from tablewright.streaming.models import publish, swap_scoring_result, swap_scoring_stream
 from tablewright.streaming.replay import arrival_chunks, replay
 
 # At least this many landing files, and more as the feed grows, so that each
@@ -28,8 +30,8 @@ def _feed(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "frame_feed")
 
 
-def _landed(spark: SparkSession, folder: str, job: str):
-    feed = _feed(spark, folder)
+def _landed(spark: SparkSession, folder: str, job: str, table: str = "frame_feed"):
+    feed = read_table(spark, folder, table)
     root = run_folder(spark, job)
     n_files = max(MIN_FILES, math.ceil(feed.count() / ROWS_PER_FILE))
     chunks = arrival_chunks(feed, ["received_at", "msg_id"], n_files, f"{root}/staging")
@@ -76,36 +78,47 @@ def frame_stream_progress_job(spark, folder):
 
 
 
-def frame_detect_masks(spark: SparkSession, folder: str, network_path: str | None) -> DataFrame:
-    """Detections for every distinct decodable frame of the feed."""
-    from tablewright.streaming.detect import score_frames
+def _mask_classifier(images: DataFrame, path: str, seed: int = 42) -> DataFrame:
+    """Fit a mask classifier on the training images and save it; return its ``accuracy`` on the others and their ``majority`` share."""
+    spark, table = images.sparkSession, labelled_features(images, seed).persist()
+    model = fit_logistic(table)
+    model.save(spark, f"{path}/classifier")
+    kept_out = ImageClassifier.load(spark, f"{path}/classifier").with_features(table.where("split != 'train'"))
+    right = (F.col("class_label") == (F.col("p1") > 0.5).cast("int")).cast("double")
+    share = F.avg(F.col("class_label").cast("double"))
+    model.score_features(kept_out).agg(F.avg(right).alias("accuracy"), F.greatest(share, 1 - share).alias("majority"), F.count("*").alias("images")).write.parquet(f"{path}/report")
+    table.unpersist()
+    return spark.read.parquet(f"{path}/report")
+
 
-    decoded = fs.decode_frames(_feed(spark, folder).dropDuplicates(["msg_id"]))
-    return score_frames(decoded.where(F.col("status") == "ok"), network_path)
+def mask_watch(spark: SparkSession, folder: str) -> tuple[DataFrame, str]:
+    """Learn masks from ``image_samples``, watch ``gate_frames``, stopping and restarting halfway; the result per camera, and where all is stored."""
+    schema, chunks, root, landing, n_files = _landed(spark, folder, "mask_watch", "gate_frames")
+    _mask_classifier(read_table(spark, folder, "image_samples"), root)
+    for first, last in ((0, n_files // 2 - 1), (n_files // 2, None)):
+        replay(chunks, landing, first, last)
+        watch_masks(spark, landing, schema, root, f"{root}/classifier")
+    return unmasked_by_camera(spark, root), root
 
 
-def frame_detect_masks_job(spark, folder):
-    """Train the mask network on the labelled images, save it, then score the frames."""
-    from tablewright.plans.images.learn import train_and_save_network
-    from tablewright.session import output_path
+def mask_watch_by_camera_job(spark: SparkSession, folder: str) -> DataFrame:
+    return mask_watch(spark, folder)[0]
 
-    path = output_path(spark, "mask_network")
-    train_and_save_network(read_table(spark, folder, "image_samples"), path)
-    return frame_detect_masks(spark, folder, path)
 
+def frame_detect_masks_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Learn masks from the labelled images, then list the faces of every gate frame that decodes."""
+    root = run_folder(spark, "frames_detect")
+    _mask_classifier(read_table(spark, folder, "image_samples"), root)
+    score_batch(spark, fs.with_event_times(read_table(spark, folder, "gate_frames")), root, 0, ImageClassifier.load(spark, f"{root}/classifier"))
+    return spark.read.parquet(f"{root}/detections").select("msg_id", "client_id", "frame_no", "count", "detections")
 
-def frame_swap_model_job(spark, folder):
-    """Score the stream while version 2 of the mask network is published halfway."""
-    from tablewright.plans.images.learn import train_and_save_network
-    from tablewright.streaming.models import publish, swap_scoring_result, swap_scoring_stream
 
+def frame_swap_model_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Score the gate frames' stream while version 2 of the mask classifier, fitted on other images, is published halfway."""
+    schema, chunks, root, landing, n_files = _landed(spark, folder, "frames_swap", "gate_frames")
     images = read_table(spark, folder, "image_samples")
-    schema, chunks, root, landing, n_files = _landed(spark, folder, "frames_swap")
-    registry = f"{root}/models"
-    publish(registry, 1, lambda path: train_and_save_network(images, path, seed=1))
-    replay(chunks, landing, 0, n_files // 2 - 1)
-    swap_scoring_stream(spark, landing, schema, root, registry)
-    publish(registry, 2, lambda path: train_and_save_network(images, path, seed=2))
-    replay(chunks, landing, n_files // 2)
-    swap_scoring_stream(spark, landing, schema, root, registry)
+    for version, (first, last) in enumerate(((0, n_files // 2 - 1), (n_files // 2, None)), 1):
+        publish(f"{root}/models", version, lambda path: fit_logistic(labelled_features(images, version)).save(spark, path))
+        replay(chunks, landing, first, last)
+        swap_scoring_stream(spark, landing, schema, root, f"{root}/models")
     return swap_scoring_result(spark, root)

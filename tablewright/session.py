@@ -51,7 +51,8 @@ def output_root(spark: SparkSession) -> str:
         return configured.rstrip("/")
     warehouse = spark.conf.get("spark.sql.warehouse.dir")
     if warehouse.startswith("file:"):
-        warehouse = warehouse[len("file:"):]
+        # Named in full, as paths without a scheme belong to the cluster's default file system.
+        warehouse = "file:///" + warehouse[len("file:"):].lstrip("/")
     return os.path.join(warehouse, "tablewright")
 
 
@@ -69,3 +70,9 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the calling job has made itself in this run."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)

@@ -1,32 +1,32 @@
-"""Mask detection on camera frames with a saved network, in batch or per micro-batch.
+"""Mask detection on camera frames: pixels from Spark's image source, labels from a saved classifier.
 
-Each decodable frame's face boxes are padded inside the row (array functions,
-no shuffle); frames are then scored in Arrow batches: the caller's decoder turns the
-image into pixels, each padded crop becomes its colour-histogram fractions, and the
-saved network scores all crops of a batch at once. A frame that cannot be decoded to
-pixels, or has no faces, or is scored without a network, gets count 0 and no detections.
+The image source reads files, so a batch's images are first stored as files, one for
+each frame, in a folder that lives as long as the batch. Face boxes are padded
+inside the frame's row, cut out of the pixels and scored as images of their own.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+import uuid
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.plans.images.learn import load_network, network_forward
+from tablewright.plans.images.classifier import ImageClassifier
+from tablewright.session import remove_folder
+from tablewright.streaming import frames as fs
 
-DETECTION_SCHEMA = (
-    "msg_id long, client_id string, frame_no int, decoded boolean, count int, "
-    "detections array<struct<label:string,confidence:double,box:struct<x:int,y:int,w:int,h:int>>>"
-)
-BINS = 32
+BOX = "struct<x:int,y:int,w:int,h:int>"
+DETECTIONS = f"array<struct<label:string,confidence:double,box:{BOX}>>"
+#: What every complete PNG file ends with.
+_PNG_END = b"IEND\xae\x42\x60\x82"
 
 
 def padded_faces(ratio: float = 0.1) -> Column:
-    """The frame's face boxes padded by ``floor(ratio * min(w, h))`` and clamped, as an array."""
+    """The frame's face boxes padded by ``floor(ratio * min(w, h))`` and clamped; incomplete ones and those without area are left out."""
 
     def pad(b):
         p = F.floor(F.lit(ratio) * F.least(b["w"], b["h"])).cast("int")
@@ -36,54 +36,107 @@ def padded_faces(ratio: float = 0.1) -> Column:
         y2 = F.least(F.col("height"), b["y"] + b["h"] + p)
         return F.struct(x1.alias("x"), y1.alias("y"), (x2 - x1).alias("w"), (y2 - y1).alias("h"))
 
-    return F.transform(F.coalesce("faces", F.array()), pad)
+    whole = F.filter(F.coalesce("faces", F.array()), lambda b: b["x"].isNotNull() & b["y"].isNotNull() & b["w"].isNotNull() & b["h"].isNotNull())
+    return F.filter(F.transform(whole, pad), lambda b: (b["w"] > 0) & (b["h"] > 0))
 
 
-def crop_features(img: np.ndarray, box: dict) -> np.ndarray | None:
-    crop = img[box["y"]:box["y"] + box["h"], box["x"]:box["x"] + box["w"]]
-    if crop.size == 0:
-        return None
-    bins = np.minimum(crop.reshape(-1, 3).astype(np.int64) * BINS // 255, BINS - 1)
-    counts = np.concatenate([np.bincount(bins[:, c], minlength=BINS) for c in range(3)])
-    return counts / (crop.shape[0] * crop.shape[1])
+def _store_images(folder: str):
+    def store(rows) -> None:
+        from pyarrow import fs as files
 
+        system, root = files.FileSystem.from_uri(folder)
+        for row in rows:
+            with system.open_output_stream(f"{root}/{row.msg_id}") as out:
+                out.write(bytes(row.image))
 
-def score_frames(
-    frames: DataFrame,
-    network_path: str | None,
-    decoder: Callable[[bytes, str | None], np.ndarray | None] | None = None,
-    threshold: float = 0.5,
-) -> DataFrame:
-    """Detections per frame: label, confidence (4 decimals) and padded box for each face.
+    return store
 
-    ``decoder`` takes an image's bytes and type (jpeg, png or webp) and returns its
-    pixels (height x width x 3), or None; without one no frame counts as decoded.
+
+def read_pictures(images: DataFrame, folder: str) -> DataFrame:
+    """``msg_id`` and ``picture`` (height, width, nChannels, data) of those ``images`` (``msg_id``, ``image``) that decode.
+
+    The images are stored as files in the new folder ``folder``, which must exist until the result has been used.
+    """
+    spark = images.sparkSession
+    whole = images.where(~F.startswith("image", F.lit(b"\x89PNG")) | F.contains("image", F.lit(_PNG_END)))
+    # A folder without files can't be read, so an empty one stands beside them.
+    spark.createDataFrame([], "value string").write.text(f"{folder}/files")
+    whole.select("msg_id", "image").foreachPartition(_store_images(f"{folder}/files"))
+    read = spark.read.format("image").load(f"{folder}/files").where("image.height > 0")
+    return read.select(F.element_at(F.split("image.origin", "/"), -1).try_cast("long").alias("msg_id"), F.struct("image.height", "image.width", "image.nChannels", "image.data").alias("picture")).where("msg_id is not null")
+
+
+def _cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """One row for each face: its pixels as RGB, or grey if the picture is."""
+    columns = ["msg_id", "place", "box", "pixels", "height", "width", "n_channels"]
+    for batch in batches:
+        crops = []
+        for msg_id, picture, boxes in zip(batch["msg_id"], batch["picture"], batch["boxes"]):
+            pixels = np.frombuffer(picture["data"], np.uint8).reshape(picture["height"], picture["width"], picture["nChannels"])
+            if pixels.shape[2] > 1:
+                pixels = pixels[:, :, 2::-1]  # stored as blue, green, red
+            for place, b in enumerate(boxes):
+                crop = pixels[b["y"] : b["y"] + b["h"], b["x"] : b["x"] + b["w"]]
+                if crop.shape[2] == 1:
+                    crop = crop.repeat(3, axis=2)
+                if crop.size:
+                    crops.append((msg_id, place, dict(b), crop.tobytes(), *crop.shape))
+        yield pd.DataFrame(crops, columns=columns)
+
+
+def detect_masks(frames: DataFrame, classifier: ImageClassifier | None, threshold: float = 0.5) -> DataFrame:
+    """``msg_id``, ``client_id``, ``frame_no``, ``count`` and ``detections`` of ``frames``, which have a ``picture``.
+
+    Each face has a label, a confidence (4 decimals) and its padded box, in the order of
+    ``faces``. A frame without faces, or scored without a classifier, has none.
     """
-    with_boxes = frames.select("msg_id", "client_id", "frame_no", "image", "mime", padded_faces().alias("boxes"))
-    spark = frames.sparkSession
-    shared = spark.sparkContext.broadcast(load_network(spark, network_path) if network_path else None)
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        net = shared.value
-        for pdf in batches:
-            decoded, crops, places = [], [], []
-            for row, (image, mime, boxes) in enumerate(zip(pdf["image"], pdf["mime"], pdf["boxes"])):
-                img = decoder(bytes(image), mime) if decoder and image is not None else None
-                decoded.append(img is not None)
-                for box in boxes if img is not None and net is not None and boxes is not None else []:
-                    found = crop_features(img, box)
-                    if found is not None:
-                        crops.append(found)
-                        places.append((row, dict(box)))
-            detections = [[] for _ in decoded]
-            scores = network_forward(net, np.stack(crops))[:, 1] if crops else []
-            for (row, box), p1 in zip(places, scores):
-                label = str(net["classes"][int(p1 > threshold)])
-                confidence = round(float(p1 if p1 > threshold else 1 - p1), 4)
-                detections[row].append({"label": label, "confidence": confidence, "box": box})
-            yield pd.DataFrame({
-                "msg_id": pdf["msg_id"], "client_id": pdf["client_id"], "frame_no": pdf["frame_no"],
-                "decoded": decoded, "count": np.asarray([len(d) for d in detections], dtype=np.int32), "detections": detections,
-            })
-
-    return with_boxes.mapInPandas(run, DETECTION_SCHEMA)
+    kept = frames.select("msg_id", "client_id", "frame_no")
+    none = F.array().cast(DETECTIONS)
+    if classifier is None:
+        return kept.select("*", F.lit(0).alias("count"), none.alias("detections"))
+    faces = frames.select("msg_id", "picture", padded_faces().alias("boxes")).where(F.size("boxes") > 0)
+    crops = faces.mapInPandas(_cut, f"msg_id long, place int, box {BOX}, pixels binary, height int, width int, n_channels int")
+    scored = classifier.score(crops.withColumn("image_id", F.xxhash64("msg_id", "place")))
+    second = F.col("p1") > threshold
+    found = F.struct(
+        "place", F.when(second, classifier.classes[1]).otherwise(classifier.classes[0]).alias("label"),
+        F.round(F.when(second, F.col("p1")).otherwise(1 - F.col("p1")), 4).alias("confidence"), "box",
+    )
+    lists = scored.groupBy("msg_id").agg(F.sort_array(F.collect_list(found)).alias("found"))
+    detections = F.transform("found", lambda d: F.struct(d["label"].alias("label"), d["confidence"].alias("confidence"), d["box"].alias("box")))
+    return kept.join(lists, "msg_id", "left").select(
+        "msg_id", "client_id", "frame_no", F.coalesce(F.size(F.coalesce("found", F.array())), F.lit(0)).alias("count"), F.coalesce(detections, none).alias("detections"),
+    )
+
+
+def score_batch(spark: SparkSession, batch: DataFrame, root: str, batch_id: int, classifier: ImageClassifier | None, version: int | None = None) -> None:
+    """Write the detections of a batch's good frames and the reasons for its bad ones, each to a folder of the batch."""
+    staged = f"{root}/pictures/{uuid.uuid4().hex}"
+    decoded = fs.decode_frames(batch.dropDuplicates(["msg_id"])).persist()
+    try:
+        good = decoded.where("status = 'ok'")
+        pictures = read_pictures(good, staged)
+        scored = detect_masks(good.join(pictures, "msg_id"), classifier)
+        scored.withColumn("model_version", F.lit(version).cast("int")).write.mode("overwrite").parquet(f"{root}/detections/batch_id={batch_id}")
+        bad = decoded.join(pictures.select("msg_id"), "msg_id", "left_anti").withColumn("reason", F.coalesce("reason", F.lit("undecodable_image")))
+        bad.select(*fs.DEAD_COLUMNS).write.mode("overwrite").parquet(f"{root}/dead_letters/batch_id={batch_id}")
+    finally:
+        decoded.unpersist()
+        remove_folder(spark, staged)
+
+
+def watch_masks(spark: SparkSession, landing: str, schema, root: str, classifier_path: str) -> None:
+    """Run the stream over what has landed, with the classifier saved at ``classifier_path``."""
+    classifier = ImageClassifier.load(spark, classifier_path)
+    stream = fs.read_frame_stream(spark, landing, schema)
+    fs._run(stream, lambda batch, batch_id: score_batch(spark, batch, root, batch_id, classifier), f"{root}/_checkpoints/watch")
+
+
+def unmasked_by_camera(spark: SparkSession, root: str, label: str = "without_mask") -> DataFrame:
+    """``client_id``, ``frames``, ``bad_frames``, ``faces`` and ``unmasked_faces`` of all frames seen so far; a message counts once."""
+    unmasked = F.size(F.filter("detections", lambda d: d["label"] == label))
+    good = spark.read.parquet(f"{root}/detections").select("msg_id", "client_id", F.lit(0).alias("bad"), F.col("count").alias("faces"), unmasked.alias("unmasked"))
+    bad = spark.read.parquet(f"{root}/dead_letters").select("msg_id", "client_id", F.lit(1).alias("bad"), F.lit(0).alias("faces"), F.lit(0).alias("unmasked"))
+    return good.unionByName(bad).dropDuplicates(["msg_id"]).groupBy("client_id").agg(
+        F.count("*").alias("frames"), F.sum("bad").alias("bad_frames"), F.sum("faces").alias("faces"), F.sum("unmasked").alias("unmasked_faces"),
+    )

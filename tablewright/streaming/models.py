@@ -14,9 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tablewright.plans.images.classifier import ImageClassifier
 from tablewright.session import path_exists
 from tablewright.streaming import frames as fs
-from tablewright.streaming.detect import score_frames
+from tablewright.streaming.detect import score_batch
 
 
 def publish(registry: str, version: int, save: Callable[[str], object]) -> str:
@@ -36,7 +37,7 @@ def latest_version(spark: SparkSession, registry: str) -> int | None:
         int(st.getPath().getName().split("=", 1)[1])
         for st in fs_.listStatus(root)
         if st.isDirectory() and st.getPath().getName().startswith("version=")
-        and path_exists(spark, f"{registry}/{st.getPath().getName()}/_SUCCESS")
+        and path_exists(spark, f"{registry}/{st.getPath().getName()}/learned/_SUCCESS")
     ]
     return max(versions) if versions else None
 
@@ -58,15 +59,13 @@ def swap_scoring_stream(spark: SparkSession, landing: str, schema: T.StructType,
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         version = version_for_batch(spark, root, registry, batch_id)
-        path = f"{registry}/version={version}" if version is not None else None
-        ok = fs.decode_frames(batch).where(F.col("status") == "ok")
-        scored = score_frames(ok, path).withColumn("model_version", F.lit(version).cast("int"))
-        scored.write.mode("overwrite").parquet(f"{root}/scored/batch_id={batch_id}")
+        classifier = ImageClassifier.load(spark, f"{registry}/version={version}") if version is not None else None
+        score_batch(spark, batch, root, batch_id, classifier, version)
 
     fs._run(fs.read_frame_stream(spark, landing, schema), handle, f"{root}/_checkpoints/swap")
 
 
 def swap_scoring_result(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.parquet(f"{root}/scored").select(
+    return spark.read.parquet(f"{root}/detections").select(
         "msg_id", "client_id", "frame_no", "model_version", "count", "detections"
     ).dropDuplicates(["msg_id"])

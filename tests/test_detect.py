@@ -1,10 +1,15 @@
+import base64
 import struct
 import zlib
 
 import numpy as np
+import pytest
+from pyspark.sql import functions as F
 
 from tablewright.plans.frames import jobs
-from tablewright.streaming import detect
+from tablewright.plans.images.classifier import PIXELS, ImageClassifier, fit_logistic, labelled_features
+from tablewright.streaming.detect import score_batch, unmasked_by_camera
+from tests.conftest import data_dir
 
 
 def _png(img: np.ndarray) -> bytes:
@@ -19,34 +24,50 @@ def _png(img: np.ndarray) -> bytes:
         b"IDAT", zlib.compress(raw)) + chunk(b"IEND", b"")
 
 
-def test_detect_counts_zero_without_pixels_or_model(spark, folder):
-    rows = jobs.frame_detect_masks(spark, folder, None).collect()
-    assert rows and all(r["count"] == 0 and r.detections == [] for r in rows)
+@pytest.fixture(scope="module")
+def classifier(spark, folder, tmp_path_factory):
+    path = str(tmp_path_factory.mktemp("masks") / "classifier")
+    fit_logistic(labelled_features(spark.read.parquet(f"{folder}/image_samples.parquet"))).save(spark, path)
+    return ImageClassifier.load(spark, path)
 
 
-def test_detect_scores_frames_with_the_callers_decoder(spark, tmp_path, folder):
-    import base64
+def test_faces_in_frames_score_like_the_same_pixels_alone(spark, classifier, tmp_path):
+    img = np.random.default_rng(5).integers(0, 256, size=(48, 64, 3), dtype=np.uint8)
+    whole = _png(img)
+    payload = "data:image/png;base64," + base64.b64encode(whole).decode()
+    faces = [(2, 2, 20, 20), (30, 10, 16, 30), (None, 1, 5, 5), (70, 10, 3, 3)]
+    cut = [base64.b64encode(whole[:n]).decode() for n in (600, len(whole) - 3, 0)]
+    rows = [(1, payload, faces), (1, payload, faces), (2, payload, []), (3, payload, None), (4, None, faces), *((5 + i, c, faces) for i, c in enumerate(cut))]
+    schema = "msg_id long, payload string, faces array<struct<x:int,y:int,w:int,h:int>>"
+    frames = spark.createDataFrame(rows, schema).selectExpr("*", "'cam-test' client_id", "1 frame_no", "64 width", "48 height", "timestamp'2024-01-01' sent_at", "timestamp'2024-01-01' received_at")
+    score_batch(spark, frames, str(tmp_path), 0, classifier)
+    got = {r.msg_id: r for r in spark.read.parquet(f"{tmp_path}/detections").collect()}
+    assert {i: r["count"] for i, r in got.items()} == {1: 2, 2: 0, 3: 0}
+    assert [tuple(d.box) for d in got[1].detections] == [(0, 0, 24, 24), (29, 9, 18, 32)]
+    crops = [img[0:24, 0:24], img[9:41, 29:47]]
+    alone = spark.createDataFrame([(i, bytearray(c.tobytes()), *c.shape) for i, c in enumerate(crops)], f"image_id long, {PIXELS[0]} binary, height int, width int, n_channels int")
+    want = [r.p1 for r in classifier.score(alone).orderBy("image_id").collect()]
+    assert [d.confidence for d in got[1].detections] == [round(max(p, 1 - p), 4) for p in want]
+    assert [d.label for d in got[1].detections] == [classifier.classes[p > 0.5] for p in want]
+    unmasked = sum(p > 0.5 for p in want)
+    assert [tuple(r) for r in unmasked_by_camera(spark, str(tmp_path)).collect()] == [("cam-test", 7, 4, 2, unmasked)]
+    assert not list((tmp_path / "pictures").iterdir())
 
-    from tablewright.plans.images.learn import train_and_save_network
-    from tablewright.streaming.frames import decode_frames
 
-    path = str(tmp_path / "net")
-    train_and_save_network(spark.read.parquet(f"{folder}/image_samples.parquet"), path)
-    img = np.random.default_rng(5).integers(0, 256, size=(48, 64, 3), dtype=np.uint8)
-    payload = "data:image/png;base64," + base64.b64encode(_png(img)).decode()
-    frames = spark.createDataFrame(
-        [(1, "cam-test", 1, 64, 48, payload, [(2, 2, 20, 20), (30, 10, 16, 30)]), (2, "cam-test", 2, 64, 48, payload, [])],
-        "msg_id long, client_id string, frame_no int, width int, height int, payload string, "
-        "faces array<struct<x:int,y:int,w:int,h:int>>",
-    )
-    got = {r.msg_id: r for r in detect.score_frames(decode_frames(frames), path, lambda image, mime: img).collect()}
-    assert got[1].decoded and got[1]["count"] == 2 and len(got[1].detections) == 2
-    assert got[2]["count"] == 0
-    assert all(0.5 <= d.confidence <= 1.0 for d in got[1].detections)
+def test_watch_counts_every_frame_once_and_beats_the_majority(spark):
+    result, root = jobs.mask_watch(spark, data_dir("sf0.1"))
+    frames = spark.read.parquet(f"{data_dir('sf0.1')}/gate_frames.parquet").dropDuplicates(["msg_id"])
+    want = {r.client_id: r["count"] for r in frames.groupBy("client_id").count().collect()}
+    got = result.collect()
+    assert {r.client_id: r.frames for r in got} == want
+    assert sum(r.faces for r in got) > 0 and all(0 <= r.unmasked_faces <= r.faces for r in got)
+    dead = spark.read.parquet(f"{root}/dead_letters").select("msg_id").distinct().count()
+    assert sum(r.bad_frames for r in got) == dead >= frames.where(F.col("payload").isNull()).count()
+    report = spark.read.parquet(f"{root}/report").first()
+    assert report.accuracy > report.majority
 
 
 def test_swap_records_versions(spark, folder):
     rows = jobs.frame_swap_model_job(spark, folder).collect()
-    versions = {r.model_version for r in rows}
-    assert versions == {1, 2}
-    assert len({r.msg_id for r in rows}) == len(rows)
+    assert {r.model_version for r in rows} == {1, 2}
+    assert len({r.msg_id for r in rows}) == len(rows) and sum(r["count"] for r in rows) > 0

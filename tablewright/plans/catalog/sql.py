@@ -394,3 +394,22 @@ UNREVIEWED_PRODUCTS = CATALOG_VIEWS + """
 SELECT p.id AS id, p.title AS title, p.category AS category FROM products
 WHERE coalesce(len(p.reviews), 0) = 0
 """
+
+
+CATALOG_PRICE_HISTORY = """
+WITH began AS (SELECT fetch_id, min(fetched_at) AS fetch_time FROM catalog_fetches GROUP BY fetch_id),
+listed AS (
+  SELECT fetch_id, page_no, page_id, unnest(products) AS p, generate_subscripts(products, 1) AS place FROM catalog_fetches
+),
+ranked AS (
+  SELECT p.id AS id, fetch_id, p.price AS price, p.stock AS stock,
+    row_number() OVER (PARTITION BY p.id, fetch_id ORDER BY page_no DESC, page_id DESC, place DESC) AS choice
+  FROM listed WHERE p.id IS NOT NULL
+),
+states AS (
+  SELECT id, fetch_id, fetch_time, price, stock, lag(fetch_id) OVER w AS earlier, lag(price) OVER w AS old_price, lag(stock) OVER w AS old_stock
+  FROM ranked JOIN began USING (fetch_id) WHERE choice = 1 WINDOW w AS (PARTITION BY id ORDER BY fetch_time, fetch_id)
+)
+SELECT id AS product_id, fetch_id, fetch_time AS changed_at, old_price AS previous_price, price, old_stock AS previous_stock, stock
+FROM states WHERE earlier IS NOT NULL AND (price IS DISTINCT FROM old_price OR stock IS DISTINCT FROM old_stock)
+"""

@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from tablewright.operators.mutations import Change, contains_ignore_case, delete_where
 from tablewright.operators.ordering import global_row_number
 from tablewright.session import read_table, run_folder
+from tablewright.sources.landing import replace_table
+from tablewright.sources.statistics_file import drop_unnamed, read_promoted
 
 COLUMNS = (
     "id", "region_country_area", "population_density_surface_area", "year", "series", "value", "footnotes", "source",
@@ -32,14 +34,25 @@ def conform_population(rows: DataFrame) -> DataFrame:
     )
 
 
-def population_reload(spark: SparkSession, rows: DataFrame, target: str) -> DataFrame:
-    """Store the file's rows as a new table under the new folder ``target``; returns the stored rows.
+def published_rows(spark: SparkSession, path: str) -> DataFrame:
+    """The data rows of the published file in ``conform_population``'s columns, numbered in file order.
 
-    ``target/table`` holds the rows and ``target/counts`` one row with the number ``loaded``.
+    The header is the line below the banner; it leaves the second column without a name.
+    Saved index columns go. Quoted line breaks make the file one task's work.
     """
-    conform_population(rows).write.parquet(f"{target}/table")
-    stored = spark.read.parquet(f"{target}/table")
-    stored.agg(F.count(F.lit(1)).alias("loaded")).write.parquet(f"{target}/counts")
+    rows = drop_unnamed(read_promoted(spark, path, {1: "Name"}))
+    names = ["region_code", "region_name", "year", "series", "value", "footnotes", "source"]
+    return rows.toDF(*names).withColumn("row_id", F.monotonically_increasing_id())
+
+
+def population_reload(spark: SparkSession, path: str, database: str = "statistics", table: str = "population") -> DataFrame:
+    """Replace all rows of the stored table by those of the published file at ``path``; returns the table.
+
+    The table ``loads`` of the same database gains the time and the number of records of this load.
+    """
+    stored = replace_table(spark, database, table, conform_population(published_rows(spark, path)))
+    report = stored.agg(F.lit(table).alias("table_name"), F.current_timestamp().alias("loaded_at"), F.count("*").alias("records"))
+    report.write.mode("append").format("parquet").saveAsTable(f"{database}.loads")
     return stored
 
 
@@ -90,11 +103,6 @@ def _stored(spark: SparkSession, folder: str) -> DataFrame:
     return conform_population(read_table(spark, folder, "population_rows"))
 
 
-def population_reload_job(spark: SparkSession, folder: str) -> DataFrame:
-    target = run_folder(spark, "population")
-    return population_reload(spark, read_table(spark, folder, "population_rows"), target)
-
-
 def population_search_page_job(spark: SparkSession, folder: str) -> DataFrame:
     return search_page(_stored(spark, folder), region="1", year="2020", series="POPULATION", limit=50, offset=10)
 

@@ -42,6 +42,8 @@ class TextFormat:
 
 # Headerless comma text with \N for NULL: the warehouse copy of the shop tables.
 WAREHOUSE_TEXT = TextFormat(sep=",", null="\\N")
+# Comma text with a header row and \\N for NULL: source files of other projects.
+HEADER_TEXT = TextFormat(header=True)
 # Fields separated by byte 0x01 and \N for NULL: the database export format.
 EXPORT_TEXT = TextFormat(sep="\x01", null="\\N")
 

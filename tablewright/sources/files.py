@@ -16,9 +16,13 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | str | None =
     return reader.schema(schema).csv(path) if schema is not None else reader.option("inferSchema", "true").csv(path)
 
 
-def read_json_records(spark: SparkSession, path: str, field: str, schema: T.StructType) -> DataFrame:
-    """The records listed under ``field`` of JSON envelope documents, one row per record."""
-    return spark.read.schema(schema).option("multiLine", "true").json(path).select(F.inline(field))
+def read_json_records(spark: SparkSession, path: str, field: str, schema: T.StructType, multiline: bool = True) -> DataFrame:
+    """The records listed under ``field`` of JSON envelopes, one row per record that isn't null.
+
+    An envelope is a whole file or, without ``multiline``, a line; files of lines are read by many tasks.
+    """
+    envelopes = spark.read.schema(schema).option("multiLine", str(multiline).lower()).json(path)
+    return envelopes.select(F.explode(field).alias("record")).where("record is not null").select("record.*")
 
 
 def scan_documents(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

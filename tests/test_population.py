@@ -9,7 +9,6 @@ from tablewright.sources.statistics_file import drop_unnamed, read_promoted
 from tests.oracle import assert_same
 
 JOBS = [
-    ("population_reload", table.population_reload_job),
     ("population_search_page", table.population_search_page_job),
     ("population_delete_where", table.population_delete_where_job),
 ]
@@ -20,10 +19,18 @@ def test_matches_sql(spark, folder, name, job):
     assert_same(job(spark, folder), folder, oracle(name))
 
 
-def test_reload_reports_the_number_of_rows(spark, folder, tmp_path):
-    rows = spark.read.parquet(f"{folder}/population_rows.parquet")
-    stored = table.population_reload(spark, rows, str(tmp_path / "run"))
-    assert spark.read.parquet(str(tmp_path / "run/counts")).first().loaded == stored.count() == rows.count()
+def test_reload_replaces_all_rows_and_reports_their_number(spark, tmp_path):
+    # A small made-up statistics file, then a shorter one.
+    top = 'T02,Population and surface area,,,,,,\nRegion/Country/Area,,Year,Series,Value,Footnotes,Source,Unnamed: 7\n'
+    lines = ['1,"Total,\nall countries",2010,Population,"6,956.8",,UN,0\n', "4,Afghanistan ,2015,Population,..,note,UN,1\n"]
+    for n in (2, 1):
+        path = tmp_path / f"{n}.csv"
+        path.write_text(top + "".join(lines[:n]))
+        stored = table.population_reload(spark, str(path), "reload_test")
+        assert [r.id for r in stored.orderBy("id").collect()] == list(range(1, n + 1))
+    assert tuple(stored.first()) == (1, "1", "Total,\nall countries", "2010", "Population", "6,956.8", "", "UN")
+    assert stored.columns == list(table.COLUMNS)
+    assert [r.records for r in spark.table("reload_test.loads").orderBy("loaded_at").collect()] == [2, 1]
 
 
 def test_unfiltered_delete_refused(spark, folder):

@@ -13,12 +13,14 @@ from __future__ import annotations
 import hashlib
 import re
 from collections import Counter
-from itertools import pairwise
+from collections.abc import Iterator
+from itertools import islice, pairwise
 from zlib import crc32
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from tablewright.session import read_table
 
@@ -27,6 +29,8 @@ PHRASE_WORDS, LONGEST_PHRASE = 4, 16
 _WORD = re.compile(r"\s*\S+|\s+")
 #: One paragraph in so many ends its section.
 SECTION_PARAGRAPHS = 8
+#: Rows returned at a time.
+_ROWS = 200
 
 
 def _hash(data: str, digits: int) -> str:
@@ -92,62 +96,93 @@ def differing_paragraphs(a: str, b: str) -> list[int]:
 
 
 def add_fingerprints(documents: DataFrame, columns: dict[str, str]) -> DataFrame:
-    """Add the fingerprint of each text column: ``columns`` maps new names to text columns. Existing columns of these names are replaced."""
-    rest = documents.drop(*columns)
-    names = rest.columns
+    """Add the fingerprint of each text column: ``columns`` maps new names to text columns. Existing columns of these names are replaced.
+
+    Every row has its own fingerprint, also one that repeats another; texts are read whole, however long.
+    """
+    names = documents.columns
+    kept = [c for c in names if c not in columns]
 
     def compute(batches):
         for batch in batches:
-            made = [pa.array([fingerprint(t) for t in batch.column(len(names) + i).to_pylist()], pa.string()) for i in range(len(columns))]
-            yield pa.RecordBatch.from_arrays([*batch.columns[: len(names)], *made], [*names, *columns])
+            for start in range(0, len(batch), _ROWS):
+                rows = batch.slice(start, _ROWS)
+                made = [pa.array([fingerprint(t.as_py()) for t in rows.column(names.index(text))], pa.string()) for text in columns.values()]
+                yield pa.RecordBatch.from_arrays([*(rows.column(names.index(c)) for c in kept), *made], [*kept, *columns])
 
-    schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in rest.schema.fields), *(f"`{c}` string" for c in columns)])
-    return rest.select("*", *[documents[t].alias(f"_text_{c}") for c, t in columns.items()]).mapInArrow(compute, schema)
+    fields = [*(documents.schema[c] for c in kept), *(StructField(c, StringType()) for c in columns)]
+    return documents.mapInArrow(compute, StructType(fields))
 
 
-def with_next(documents: DataFrame) -> DataFrame:
-    """(doc_id, text, next_text): each text with that of the next document by descending id; the last has the first.
+def _by_descending_id(documents: DataFrame) -> DataFrame:
+    """``doc_id``, ``text``, ``part`` and ``extra``, each task's rows in order of descending id.
 
-    Ids are cut into ranges, as many as the session has shuffle partitions. The first
-    document of each range is also sent to the range before it, so every
-    range finds its successors alone. Equal ids are ordered by text; null ids come last.
+    Ids are cut into ranges (``part``), as many as the session has shuffle partitions. The
+    first document of each range also stands, as ``extra``, behind the range before it,
+    and the very first one behind the last range, so every range shows all its successors.
+    Equal ids are ordered by text; null ids come last.
     """
-    spark = documents.sparkSession
-    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
     cuts = rows.agg(F.percentile_approx("doc_id", [i / n for i in range(1, n)] or [0.5], 10_000)).first()[0] or []
-    cuts = sorted(set(cuts), reverse=True)
+    cuts = sorted(set(cuts), reverse=True)[: n - 1]
     # Range 0 has the largest ids; null ids share the last range.
     bounds = F.array(*[F.lit(c) for c in cuts]).cast("array<long>")
-    part = F.coalesce(F.size(F.filter(bounds, lambda c: F.col("doc_id") <= c)), F.lit(len(cuts)))
-    part = F.when(F.col("doc_id").isNull(), len(cuts)).otherwise(part)
-    placed = rows.withColumn("part", part)
-    used = sorted(r[0] for r in placed.select("part").distinct().collect())
-    before = F.create_map(*[F.lit(x) for i, p in enumerate(used) for x in (p, used[i - 1])]) if used else F.create_map(F.lit(0), F.lit(0))
-    order = [F.col("doc_id").desc_nulls_last(), F.col("text")]
+    part = F.when(F.col("doc_id").isNull(), len(cuts)).otherwise(F.size(F.filter(bounds, lambda c: F.col("doc_id") <= c)))
+    placed = rows.withColumn("part", part.cast("int"))
     tops = placed.groupBy("part").agg(F.max("doc_id").alias("top"))
+    used = sorted(r[0] for r in tops.collect())
+    before = F.create_map(*[F.lit(x) for i, p in enumerate(used) for x in (p, used[i - 1])]) if used else F.create_map(F.lit(0), F.lit(0))
     # One row per range.
     heads = placed.join(F.broadcast(tops), "part").where(F.col("doc_id").eqNullSafe(F.col("top"))).groupBy("part", "doc_id").agg(F.min("text").alias("text"))
-    heads = heads.select("doc_id", "text", before[F.col("part")].alias("part"), F.lit(1).alias("extra"))
-    window = Window.partitionBy("part").orderBy("extra", *order)
-    follow = placed.withColumn("extra", F.lit(0)).unionByName(heads).withColumn("next_text", F.lead("text").over(window))
-    return follow.where("extra = 0").select("doc_id", "text", "next_text")
+    heads = heads.select("doc_id", "text", before[F.col("part")].alias("part"), F.lit(True).alias("extra"))
+    both = placed.withColumn("extra", F.lit(False)).unionByName(heads)
+    return both.repartitionById(n, F.col("part")).sortWithinPartitions("part", "extra", F.col("doc_id").desc_nulls_last(), "text")
+
+
+def _with_successors(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int | None, str, str]]:
+    """(doc_id, text, text of the next document) for the rows of ``_by_descending_id``."""
+    last = None
+    for batch in batches:
+        for doc_id, text, part, extra in zip(*batch.columns, strict=True):
+            doc_id, text, part = doc_id.as_py(), text.as_py(), part.as_py()
+            if last is not None and last[2] == part:
+                yield last[0], last[1], text
+            last = None if extra.as_py() else (doc_id, text, part)
+
+
+def _in_batches(rows: Iterator[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    while some := list(islice(rows, _ROWS)):
+        yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*some, strict=True), schema, strict=True)], schema=schema)
+
+
+def with_next(documents: DataFrame) -> DataFrame:
+    """(doc_id, text, next_text): each text with that of the next document by descending id; the last has the first."""
+    schema = pa.schema([("doc_id", pa.int64()), ("text", pa.string()), ("next_text", pa.string())])
+    return _by_descending_id(documents).mapInArrow(lambda batches: _in_batches(_with_successors(batches), schema), "doc_id long, text string, next_text string")
+
+
+_COMPARED = pa.schema([
+    ("doc_id", pa.int64()), ("n_chars", pa.int64()), ("edited_sha256", pa.string()), ("fingerprint", pa.string()),
+    ("edited_fingerprint", pa.string()), ("near_edited", pa.float64()), ("near_next", pa.float64()),
+])
+
+
+def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    """Each document beside its edit and the next document, whose fingerprint is kept for its own turn."""
+    following, of_following = None, None
+    for doc_id, text, next_text in _with_successors(batches):
+        own = of_following if text is following else fingerprint(text)
+        following, of_following = next_text, fingerprint(next_text)
+        third = len(text) // 3
+        edited = text[: len(text) - third] + next_text[:third]
+        edit = fingerprint(edited)
+        yield doc_id, len(text), hashlib.sha256(edited.encode()).hexdigest(), own, edit, likeness(own, edit), likeness(own, of_following)
 
 
 def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprints of every document and of an edit of it whose last third comes from the next document."""
-    pairs = with_next(read_table(spark, folder, "documents"))
-    length = F.length("text")
-    third = F.floor(length / 3).cast("int")
-    edited = F.concat(F.substring("text", F.lit(1), length - third), F.substring("next_text", F.lit(1), third))
-    texts = pairs.select("doc_id", length.cast("long").alias("n_chars"), F.sha2(edited, 256).alias("edited_sha256"), "text", edited.alias("edited"), "next_text")
-    prints = add_fingerprints(texts, {"fingerprint": "text", "edited_fingerprint": "edited", "next_fingerprint": "next_text"})
-    rest = prints.drop("text", "edited", "next_text")
-
-    def compare(batches):
-        for batch in batches:
-            own, edit, following = (batch.column(c).to_pylist() for c in ("fingerprint", "edited_fingerprint", "next_fingerprint"))
-            near = [pa.array([likeness(a, b) for a, b in zip(own, other, strict=True)], pa.float64()) for other in (edit, following)]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], *near], [*batch.schema.names[:-1], "near_edited", "near_next"])
-
-    return rest.mapInArrow(compare, "doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, near_edited double, near_next double")
+    return _by_descending_id(read_table(spark, folder, "documents")).mapInArrow(
+        lambda batches: _in_batches(_compared(batches), _COMPARED),
+        "doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, near_edited double, near_next double",
+    )

@@ -46,3 +46,11 @@ def test_edited_documents_stay_near(spark, folder):
     long = [r for r in rows if r.n_chars > 200]
     assert sum(r.near_edited > 0.5 for r in long) > 0.98 * len(long)
     assert sum(r.near_edited > r.near_next for r in rows) > 0.95 * len(rows)
+
+
+def test_fingerprints_of_named_columns(spark):
+    rows = [(1, "a b", None, 5), (1, "a b", None, 5), (2, "", "é" * 300_000, 6)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, _text_p string, p int")
+    got = merkle.add_fingerprints(docs, {"p": "text", "q": "_text_p"}).collect()
+    assert sorted(tuple(r) for r in got if r.doc_id == 1) == [(1, "a b", None, merkle.fingerprint("a b"), merkle.fingerprint(None))] * 2
+    assert [r.q for r in got if r.doc_id == 2] == [merkle.fingerprint("é" * 300_000)]

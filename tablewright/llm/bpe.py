@@ -10,8 +10,11 @@ pieces and concatenates them in order.
 
 from __future__ import annotations
 
+import hashlib
 import json
 import os
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StringType, StructField, StructType
 
-from tablewright.session import ensure_checkpoint_dir, read_table
+from tablewright.session import ensure_checkpoint_dir, read_table, run_folder
 
 #: White space as Unicode defines it; Java's own class is narrower.
 _SPACE = r"\t-\r \u0085\u00A0\u1680\u2000-\u200A\u2028\u2029\u202F\u205F\u3000"
@@ -110,19 +113,11 @@ def distinct_word_table(words: DataFrame, model: str, max_words: int = MAX_TABLE
     return counts.where(F.col("count") >= least).select("word").mapInArrow(encode, "word string, ids binary").toArrow()
 
 
-def encode(
-    documents: DataFrame, tokenizer_file: str, text: str = "text", ids: str = "token_ids", max_words: int = MAX_TABLE_WORDS
-) -> DataFrame:
-    """Add ``ids``: the token ids of ``text``, packed as little-endian unsigned 32-bit integers.
-
-    The ids equal those of the tokenizers library for the same file without
-    added special tokens. A null or empty text has no ids (empty, not null).
-    Rows, repeated ones included, and other columns stay as they are; a column
-    already named ``ids`` is replaced. The session's Arrow batches are set to 500
-    rows, so that several Python workers fit beside an executor's heap.
-    """
+def _encoder(documents: DataFrame, tokenizer_file: str, text: str, ids: str, max_words: int) -> tuple[DataFrame, Callable]:
+    """``documents`` with their words as the last column, and the function that turns these into ``ids``."""
+    if ids == text:
+        raise ValueError("ids and text must be different columns")
     spark = documents.sparkSession
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(_ROWS))
     with open(tokenizer_file, encoding="utf-8") as f:
         model = f.read()
     special = _special(model)
@@ -131,37 +126,44 @@ def encode(
         documents.select(F.explode(split_words(content, special)).alias("word")), model, max_words
     )
     shared = spark.sparkContext.broadcast((model, table))
-    kept = documents.drop(ids) if ids != text else documents
-    names = kept.columns
 
     def lookup(batches):
         model_text, known = shared.value
         tokenizer = _tokenizer(model_text)
         known_words, known_ids = (known.column(i).combine_chunks() for i in range(2))
-        for batch in batches:
-            lists = batch.column(batch.num_columns - 1)
-            starts = lists.offsets.to_numpy()
-            coded = lists.values.slice(starts[0], starts[-1] - starts[0]).dictionary_encode()
-            distinct = coded.dictionary
-            at = pc.index_in(distinct, value_set=known_words)
-            missing = pc.is_null(at)
-            new = _encode_list(tokenizer, distinct.filter(missing).to_pylist())
-            # Entries after the known ones stand for the words encoded here, in order.
-            slots = at.fill_null(0).to_numpy().astype("i8")
-            gaps = missing.to_numpy(zero_copy_only=False)
-            slots[gaps] = len(known_ids) + np.arange(gaps.sum())
-            of_distinct = pa.chunked_array([known_ids, new], pa.binary()).take(pa.array(slots)).combine_chunks()
-            starts = starts - starts[0]
-            for row in range(0, len(lists), _ROWS):
-                rows = batch.slice(row, _ROWS)
-                at = starts[row : row + rows.num_rows + 1]
-                packed = _joined(of_distinct.take(coded.indices.slice(at[0], at[-1] - at[0])), at - at[0])
-                yield pa.RecordBatch.from_arrays([*rows.columns[:-1], packed], [*names, ids])
+        for whole in batches:
+            for row in range(0, len(whole), _ROWS):
+                batch = whole.slice(row, _ROWS)
+                lists = batch.column(batch.num_columns - 1)
+                starts = lists.offsets.to_numpy()
+                coded = lists.values.slice(starts[0], starts[-1] - starts[0]).dictionary_encode()
+                distinct = coded.dictionary
+                at = pc.index_in(distinct, value_set=known_words)
+                missing = pc.is_null(at)
+                new = _encode_list(tokenizer, distinct.filter(missing).to_pylist())
+                # Entries after the known ones stand for the words encoded here, in order.
+                slots = at.fill_null(0).to_numpy().astype("i8")
+                gaps = missing.to_numpy(zero_copy_only=False)
+                slots[gaps] = len(known_ids) + np.arange(gaps.sum())
+                of_distinct = pa.chunked_array([known_ids, new], pa.binary()).take(pa.array(slots)).combine_chunks()
+                packed = _joined(of_distinct.take(coded.indices), starts - starts[0])
+                yield pa.RecordBatch.from_arrays([*batch.columns[:-1], packed], [*batch.schema.names[:-1], ids])
+
+    return documents.drop(ids).select("*", split_words(content, special).alias("_words")), lookup
 
-    if ids in names:
-        raise ValueError("ids and text must be different columns")
-    schema = StructType([*kept.schema.fields, StructField(ids, BinaryType())])
-    return kept.select("*", split_words(content, special).alias("_words")).mapInArrow(lookup, schema)
+
+def encode(
+    documents: DataFrame, tokenizer_file: str, text: str = "text", ids: str = "token_ids", max_words: int = MAX_TABLE_WORDS
+) -> DataFrame:
+    """Add ``ids``: the token ids of ``text``, packed as little-endian unsigned 32-bit integers.
+
+    The ids equal those of the tokenizers library for the same file without
+    added special tokens. A null or empty text has no ids (empty, not null); a very
+    long one is encoded whole. Rows, repeated ones included, and other columns stay as
+    they are; a column already named ``ids`` is replaced.
+    """
+    rows, lookup = _encoder(documents, tokenizer_file, text, ids, max_words)
+    return rows.mapInArrow(lookup, StructType([*rows.schema.fields[:-1], StructField(ids, BinaryType())]))
 
 
 def _byte_alphabet() -> dict[str, int]:
@@ -181,38 +183,76 @@ def piece_table(tokenizer_file: str) -> pa.Array:
     return pa.array([pieces.get(i, b"") for i in range(max(pieces) + 1)], pa.binary())
 
 
+def _decoder(spark: SparkSession, tokenizer_file: str) -> Callable[[pa.Array], list[str]]:
+    """A function that turns an array of packed ids into their texts."""
+    shared = spark.sparkContext.broadcast(piece_table(tokenizer_file))
+
+    def texts(packed: pa.Array) -> list[str]:
+        pieces, out = shared.value, []
+        for value in packed:
+            at = np.frombuffer(value.as_buffer(), "<u4")
+            found = pieces.take(pa.array(at[at < len(pieces)]))
+            out.append(_joined(found, np.array([0, len(found)]))[0].as_py().decode("utf-8", "replace"))
+        return out
+
+    return texts
+
+
 def decode(encoded: DataFrame, tokenizer_file: str, ids: str = "token_ids", text: str = "decoded") -> DataFrame:
     """Add ``text``: the pieces of the packed ``ids`` joined in order and read as UTF-8.
 
     Ids outside the vocabulary have an empty piece; bytes that are not UTF-8
     become U+FFFD. Null ids give an empty text. An existing column ``text`` is replaced.
     """
-    shared = encoded.sparkSession.sparkContext.broadcast(piece_table(tokenizer_file))
+    texts = _decoder(encoded.sparkSession, tokenizer_file)
     kept = encoded.drop(text).withColumn("_ids", F.coalesce(F.col(ids), F.lit(b"")))
-    names = kept.columns[:-1]
+    names = [*kept.columns[:-1], text]
 
     def join_pieces(batches):
-        pieces = shared.value
         for batch in batches:
             for row in range(0, batch.num_rows, _ROWS):
-                rows, texts = batch.slice(row, _ROWS), []
-                for value in rows.column(rows.num_columns - 1):
-                    at = np.frombuffer(value.as_buffer(), "<u4")
-                    found = pieces.take(pa.array(at[at < len(pieces)]))
-                    texts.append(_joined(found, np.array([0, len(found)]))[0].as_py().decode("utf-8", "replace"))
-                yield pa.RecordBatch.from_arrays([*rows.columns[:-1], pa.array(texts, pa.string())], [*names, text])
+                rows = batch.slice(row, _ROWS)
+                yield pa.RecordBatch.from_arrays([*rows.columns[:-1], pa.array(texts(rows.column(rows.num_columns - 1)), pa.string())], names)
 
     schema = StructType([*kept.schema.fields[:-1], StructField(text, StringType())])
     return kept.mapInArrow(join_pieces, schema)
 
 
+@contextmanager
+def _small_batches(spark: SparkSession) -> Iterator[None]:
+    """Arrow batches of ``_ROWS`` rows for what runs inside, so that the workers fit beside an executor's heap."""
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(_ROWS))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
+def token_digests(documents: DataFrame, tokenizer_file: str, path: str) -> DataFrame:
+    """``doc_id``, ``n_tokens``, ``ids_sha256`` and ``decoded_sha256``, the digests of a text's packed ids and of the text decoded from them.
+
+    Ids are decoded where they were made, so neither they nor the texts leave the task. The result is written to the new folder ``path``.
+    """
+    spark = documents.sparkSession
+    rows, lookup = _encoder(documents.select("doc_id", "text"), tokenizer_file, "text", "token_ids", MAX_TABLE_WORDS)
+    texts, digest = _decoder(spark, tokenizer_file), lambda data: hashlib.sha256(data).hexdigest()
+
+    def digests(batches):
+        for batch in lookup(batches):
+            packed = batch.column(batch.num_columns - 1)
+            of_ids = [digest(value.as_buffer()) for value in packed]
+            counts = pc.cast(pc.divide(pc.binary_length(packed), 4), pa.int64())
+            of_texts = [digest(text.encode()) for text in texts(packed)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), counts, pa.array(of_ids), pa.array(of_texts)], ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
+
+    with _small_batches(spark):
+        rows.drop("text").mapInArrow(digests, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string").write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def document_token_digests(spark: SparkSession, folder: str, tokenizer_file: str | None = None) -> DataFrame:
     """Token count of every document, and digests of its ids and of the text decoded from them."""
     path = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    encoded = encode(read_table(spark, folder, "documents").select("doc_id", "text"), path).drop("text")
-    return decode(encoded, path).select(
-        "doc_id",
-        F.expr("octet_length(token_ids) div 4").alias("n_tokens"),
-        F.sha2("token_ids", 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
-    )
+    return token_digests(read_table(spark, folder, "documents"), path, run_folder(spark, "token-digests"))

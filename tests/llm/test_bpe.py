@@ -1,3 +1,4 @@
+import hashlib
 import os
 import random
 
@@ -31,6 +32,16 @@ def test_ids_equal_the_tokenizer_library_and_decode_to_the_text(spark):
         assert r.decoded == library.decode(want, skip_special_tokens=False)
 
 
+def test_digests_equal_those_of_the_columns(spark, tmp_path):
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(ODD)], "doc_id long, text string")
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(key)
+    got = {r.doc_id: tuple(r)[1:] for r in bpe.token_digests(docs, FILE, str(tmp_path / "digests")).collect()}
+    sha = lambda data: hashlib.sha256(data).hexdigest()
+    want = {r.doc_id: (len(r.token_ids) // 4, sha(r.token_ids), sha(r.decoded.encode())) for r in bpe.decode(bpe.encode(docs, FILE), FILE).collect()}
+    assert got == want and spark.conf.get(key) == before
+
+
 def test_a_small_word_table_changes_nothing(spark):
     docs = spark.createDataFrame([(i, f"one two two three {i % 7}") for i in range(50)], "doc_id long, text string")
     small = bpe.encode(docs, FILE, max_words=2).collect()

@@ -96,21 +96,34 @@ def repeated_lines(documents: DataFrame, text: str = "text", min_words: int = MI
     )
 
 
+def _line_key(no: Column, hash_: Column) -> Column:
+    """A line's number, and below it half of its hash, which tells texts apart that share an id."""
+    return F.call_function("shiftleft", no.cast("long"), F.lit(32)) + F.shiftrightunsigned(hash_, 32)
+
+
 def drop_repeated_lines(documents: DataFrame, text: str = "text", min_words: int = MIN_WORDS) -> DataFrame:
     """``documents`` without the lines that ``repeated_lines`` finds, and ``lines_dropped``, their number.
 
     Every row and every other column stays; a null text stays null, and a text
-    whose lines all go becomes empty. An existing ``lines_dropped`` is replaced.
+    whose lines all go becomes empty. Very long texts are treated whole, in time that
+    grows with their length. An existing ``lines_dropped`` is replaced.
     """
-    found = repeated_lines(documents, text, min_words).groupBy(F.col("doc_id").alias("_id")).agg(F.collect_set(F.struct("line_no", "line_hash")).alias("_found"))
-    joined = documents.drop("lines_dropped").join(found, F.col("doc_id").eqNullSafe(F.col("_id")), "left")
-    pairs = F.arrays_zip(F.split(text, "\n", -1).alias("line"), F.split(_normal(F.col(text)), "\n", -1).alias("normal"))
-    is_found = lambda x, no: F.array_contains("_found", F.struct(no.alias("line_no"), F.xxhash64(x["normal"]).alias("line_hash")))
-    marked = F.transform(pairs, lambda x, no: F.struct(x["line"].alias("line"), is_found(x, no).alias("drop")))
-    kept = F.transform(F.filter("_marked", lambda x: ~x["drop"]), lambda x: x["line"])
-    columns = [F.when(F.col("_found").isNull(), F.col(text)).otherwise(F.array_join(kept, "\n")).alias(text) if c == text else F.col(c) for c in documents.columns if c != "lines_dropped"]
-    dropped = F.when(F.col("_marked").isNull(), 0).otherwise(F.size(F.filter("_marked", lambda x: x["drop"])))
-    return joined.withColumn("_marked", F.when(F.col("_found").isNotNull(), marked)).select(*columns, dropped.alias("lines_dropped"))
+    key = _line_key(F.col("line_no"), F.col("line_hash"))
+    found = repeated_lines(documents, text, min_words).groupBy("doc_id").agg(F.collect_set(key).alias("keys"))
+    # The row travels as one column, so that none of its names can clash.
+    rows = documents.drop("lines_dropped")
+    joined = rows.select(F.struct(*[F.col(f"`{c}`") for c in rows.columns]).alias("row")).alias("a").join(found.alias("b"), F.col("a.row.doc_id").eqNullSafe(F.col("b.doc_id")), "left")
+    content = F.col("row").getField(text)
+    keys = F.transform(F.split(_normal(content), "\n", -1), lambda line, no: _line_key(no, F.xxhash64(line)))
+    # One struct binds the lines and the keys of those that stay, so each is made once.
+    both = F.array(F.struct(F.split(content, "\n", -1).alias("lines"), F.array_except(keys, "keys").alias("stay")))
+    kept = F.transform(both, lambda b: F.struct(
+        F.array_join(F.transform(b["stay"], lambda k: b["lines"][F.shiftright(k, 32).cast("int")]), "\n").alias("text"),
+        (F.size(b["lines"]) - F.size(b["stay"])).alias("dropped"),
+    ))[0]
+    result = joined.select("row", F.when(F.col("keys").isNotNull() & content.isNotNull(), kept).alias("kept"))
+    columns = [F.coalesce("kept.text", content).alias(c) if c == text else F.col("row").getField(c).alias(c) for c in rows.columns]
+    return result.select(*columns, F.coalesce("kept.dropped", F.lit(0)).alias("lines_dropped"))
 
 
 def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablewright.llm.naming import unused
 from tablewright.session import read_table
 
 ASSIGN = r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
@@ -131,10 +132,11 @@ def scan(documents: DataFrame, text: str = "text", spans: str = "secrets") -> Da
     """
     content = F.coalesce(F.col(text), F.lit(""))
     base = F.concat(find_spans(content, ASSIGN, 0, 1, 12), find_spans(content, ACCESS, 1), find_spans(content, HEX, 2))
-    rows = documents.withColumn("_base", base).withColumn("_candidates", find_spans(content, CANDIDATE, 3))
-    parts = F.flatten(F.transform("_candidates", lambda c: _parts(c, F.col("_base"))))
+    known, candidates = unused(documents, "_base"), unused(documents, "_candidates")
+    rows = documents.withColumn(known, base).withColumn(candidates, find_spans(content, CANDIDATE, 3))
+    parts = F.flatten(F.transform(candidates, lambda c: _parts(c, F.col(known))))
     more = F.filter(parts, lambda c: _looks_random(c["value"]))
-    return rows.withColumn(spans, F.array_sort(F.concat("_base", more))).drop("_base", "_candidates")
+    return rows.withColumn(spans, F.array_sort(F.concat(known, more))).drop(known, candidates)
 
 
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:

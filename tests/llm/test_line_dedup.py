@@ -60,3 +60,14 @@ def test_short_lines_go_only_when_equal(spark):
 
 def test_no_rows(spark):
     assert drop_repeated_lines(spark.createDataFrame([], "doc_id long, text string")).collect() == []
+
+
+def test_clashing_names_shared_ids_and_many_repeated_lines(spark):
+    many = "\n".join(["one line of some words"] * 20_000)
+    rows = [(1, "x y\nkeep", 1, 2), (1, "keep\nx y", 1, 2), (2, many, 3, 4), (3, None, 5, 6)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, _found int, row int").selectExpr("*", "_found _id", "row keys", "0 lines_dropped")
+    got = drop_repeated_lines(docs)
+    assert got.columns == ["doc_id", "text", "_found", "row", "_id", "keys", "lines_dropped"]
+    by_text = {(r.doc_id, r.text): r for r in got.collect()}
+    assert by_text[2, "one line of some words"].lines_dropped == 19_999 and by_text[3, None].lines_dropped == 0
+    assert all((r._found, r.row, r._id, r["keys"]) == (2 * r.doc_id - 1, 2 * r.doc_id, 2 * r.doc_id - 1, 2 * r.doc_id) for r in by_text.values() if r.doc_id > 1)

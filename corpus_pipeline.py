@@ -31,14 +31,15 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document with the smallest id of every group of near duplicates.
 
-    Of rows that repeat an id one stays. Rows without an id go if they are like one
-    that has an id; of the others, one of each text stays.
+    Different texts that share an id, or have none, are documents of their own; of rows
+    that repeat both id and text one stays. Where a group has an id, a row without one goes.
     """
-    groups = ngram_join.near_duplicate_components(docs, words=5, percent=80)
-    key = F.coalesce(F.col("doc_id").cast("string"), F.lit("")).alias("_key")
-    first = groups.where("doc_id <=> component_id").select(key).distinct()
-    without_id = F.when(F.col("doc_id").isNull(), F.xxhash64("text")).alias("_text")
-    return docs.select("*", key, without_id).join(first, "_key", "left_semi").dropDuplicates(["_key", "_text"]).select(COLUMNS)
+    key = F.xxhash64("doc_id", "text").alias("key")
+    groups = ngram_join.near_duplicate_components(docs.select(key.alias("doc_id"), "text"), words=5, percent=80)
+    group_of = groups.select(F.col("doc_id").alias("key"), "component_id").distinct()
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "key")
+    first = docs.select("doc_id", key).join(group_of, "key").groupBy("component_id").agg(F.min(order).getField("key").alias("key"))
+    return docs.select("*", key).join(first, "key", "left_semi").dropDuplicates(["key"]).select(COLUMNS)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -30,5 +30,26 @@ def catalog_price_history(pages: DataFrame) -> DataFrame:
     )
 
 
+def stock_runout_forecast(pages: DataFrame) -> DataFrame:
+    """For each product its last known stock, the units sold between fetches, and the days that the stock lasts at that pace.
+
+    A fall in stock is a sale, a rise a delivery. Products that never sold, or were seen once, have no ``days_left``.
+    """
+    known = product_states(pages).where("state.stock is not null").select("product_id", "fetch_id", "fetched_at", "state.stock")
+    before = F.lag("stock").over(Window.partitionBy("product_id").orderBy("fetched_at", "fetch_id"))
+    sold = F.greatest(F.coalesce(before.cast("bigint") - F.col("stock"), F.lit(0)), F.lit(0))
+    days = (F.unix_micros(F.max("fetched_at").cast("timestamp")) - F.unix_micros(F.min("fetched_at").cast("timestamp"))) / 86_400_000_000
+    products = known.withColumn("sold", sold).groupBy("product_id").agg(
+        F.max("fetched_at").alias("last_seen_at"), F.max_by("stock", F.struct("fetched_at", "fetch_id")).alias("stock"),
+        F.sum("sold").alias("units_sold"), days.alias("days_observed"),
+    )
+    left = F.greatest(F.col("stock"), F.lit(0)) / (F.col("units_sold") / F.col("days_observed"))
+    return products.withColumn("days_left", F.when((F.col("units_sold") > 0) & (F.col("days_observed") > 0), left))
+
+
+def stock_runout_forecast_job(spark: SparkSession, folder: str) -> DataFrame:
+    return stock_runout_forecast(read_table(spark, folder, "catalog_fetches"))
+
+
 def catalog_price_history_job(spark: SparkSession, folder: str) -> DataFrame:
     return catalog_price_history(read_table(spark, folder, "catalog_fetches"))

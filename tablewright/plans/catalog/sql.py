@@ -413,3 +413,26 @@ states AS (
 SELECT id AS product_id, fetch_id, fetch_time AS changed_at, old_price AS previous_price, price, old_stock AS previous_stock, stock
 FROM states WHERE earlier IS NOT NULL AND (price IS DISTINCT FROM old_price OR stock IS DISTINCT FROM old_stock)
 """
+
+STOCK_RUNOUT_FORECAST = """
+WITH began AS (SELECT fetch_id, min(fetched_at) AS fetch_time FROM catalog_fetches GROUP BY fetch_id),
+listed AS (
+  SELECT fetch_id, page_no, page_id, unnest(products) AS p, generate_subscripts(products, 1) AS place FROM catalog_fetches
+),
+ranked AS (
+  SELECT p.id AS id, fetch_id, p.price AS price, p.stock AS stock,
+    row_number() OVER (PARTITION BY p.id, fetch_id ORDER BY page_no DESC, page_id DESC, place DESC) AS choice
+  FROM listed WHERE p.id IS NOT NULL
+),
+states AS (
+  SELECT id, fetch_time, fetch_id, stock, lag(stock) OVER w AS old_stock, last_value(stock) OVER (PARTITION BY id ORDER BY fetch_time, fetch_id ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS last_stock
+  FROM ranked JOIN began USING (fetch_id) WHERE choice = 1 AND stock IS NOT NULL WINDOW w AS (PARTITION BY id ORDER BY fetch_time, fetch_id)
+),
+products AS (
+  SELECT id AS product_id, max(fetch_time) AS last_seen_at, any_value(last_stock) AS stock,
+    sum(CASE WHEN old_stock > stock THEN old_stock - stock ELSE 0 END)::BIGINT AS units_sold,
+    (epoch_us(max(fetch_time)) - epoch_us(min(fetch_time))) / 86400000000.0::DOUBLE AS days_observed
+  FROM states GROUP BY id
+)
+SELECT *, CASE WHEN units_sold > 0 AND days_observed > 0 THEN greatest(stock, 0) / (units_sold / days_observed) END AS days_left FROM products
+"""

@@ -5,16 +5,19 @@ import datetime as dt
 import pytest
 
 from tablewright.plans import catalog, movies, population, shop
-from tablewright.plans.catalog.history import catalog_price_history, catalog_price_history_job
+from tablewright.plans.catalog.history import catalog_price_history, catalog_price_history_job, stock_runout_forecast_job
 from tablewright.plans.movies.append import append_delivery, movie_warehouse_append_job
 from tablewright.plans.movies.warehouse import movie_warehouse_build
 from tablewright.plans.population.latest import population_latest_values, population_latest_values_job, unreadable_values
 from tablewright.plans.shop.baskets import products_bought_together, products_bought_together_job
+from tablewright.plans.shop.segments import customer_value_segments_job
 from tests.conftest import data_dir
 from tests.oracle import assert_same
 
 JOBS = {
     "catalog_price_history": (catalog_price_history_job, catalog),
+    "stock_runout_forecast": (stock_runout_forecast_job, catalog),
+    "customer_value_segments": (customer_value_segments_job, shop),
     "movie_warehouse_append": (movie_warehouse_append_job, movies),
     "population_latest_values": (population_latest_values_job, population),
     "products_bought_together": (products_bought_together_job, shop),

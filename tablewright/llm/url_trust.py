@@ -9,7 +9,6 @@ when its distrust exceeds its trust by a threshold.
 
 from __future__ import annotations
 
-from functools import reduce
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,10 +16,10 @@ from pyspark.sql import functions as F
 
 from tablewright.session import ensure_checkpoint_dir, read_table
 
-#: Share of a score that passes over links, and the largest change of a score, on the seeds' scale, that ends its spread.
-DAMPING, TOLERANCE = 0.85, 0.001
-#: Steps between two checkpoints and tests of the change.
-_STEPS = 5
+#: Share of a score that passes over links, and the largest change of a score, on the seeds' scale, over ``_STEPS`` steps that ends its spread.
+DAMPING, TOLERANCE = 0.85, 0.01
+#: Steps between two checkpoints, when the change is measured.
+_STEPS = 3
 #: Excess of distrust that blocks a host: that of one where half of the pages are blocked and no link counts.
 THRESHOLD = 0.5
 _URL = r"(?s)^.*?://([^/?#]*)([^?#]*)"
@@ -85,7 +84,7 @@ def spread(links: DataFrame, seeds: DataFrame, damping: float = DAMPING, toleran
     ``seeds`` (host, trust, distrust) hold weights from 0 to 1. Trust divides over a
     host's outgoing links, distrust over its incoming ones. A lone seed keeps its weight
     times ``1 - damping``; scores are divided by that, so that they compare with the seeds.
-    What arrives at a host is passed on until no host gains more than ``tolerance`` in a step.
+    Scores are passed on until none of them changes by more than ``tolerance`` from one checkpoint to the next.
     """
     ensure_checkpoint_dir(links.sparkSession)
     both = links.select(F.lit("trust").alias("kind"), "src", "dst").union(links.select(F.lit("distrust"), "dst", "src"))
@@ -93,17 +92,16 @@ def spread(links: DataFrame, seeds: DataFrame, damping: float = DAMPING, toleran
     edges = both.join(degree, ["kind", "src"]).select("kind", "src", "dst", (F.lit(damping) / F.col("degree")).alias("share")).checkpoint()
     start = seeds.select("host", F.explode(F.create_map(F.lit("trust"), "trust", F.lit("distrust"), "distrust")).alias("kind", "score")).where("score > 0")
     start = start.withColumn("score", F.col("score") * (1 - damping)).checkpoint()
-    scores, moving = start, start
+    scores, change = start, 1.0
     edges = edges.select("kind", F.col("src").alias("host"), "dst", "share")
-    total = F.sum("score").alias("score")
-    while (moving.agg(F.max("score")).first()[0] or 0.0) > tolerance * (1 - damping):
-        arrived = [scores]
+    while change > tolerance * (1 - damping):
+        before = scores
         for _ in range(_STEPS):
-            passed = moving.join(edges, ["kind", "host"]).select(F.col("dst").alias("host"), "kind", (F.col("score") * F.col("share")).alias("score"))
-            moving = passed.groupBy("host", "kind").agg(total)
-            arrived.append(moving)
-        moving = moving.checkpoint()
-        scores = reduce(DataFrame.unionByName, [*arrived[:-1], moving]).groupBy("host", "kind").agg(total).checkpoint()
+            moved = scores.join(edges, ["kind", "host"]).select(F.col("dst").alias("host"), "kind", (F.col("score") * F.col("share")).alias("score"))
+            scores = start.unionByName(moved).groupBy("host", "kind").agg(F.sum("score").alias("score"))
+        scores = scores.checkpoint()
+        gained = scores.unionByName(before.withColumn("score", -F.col("score"))).groupBy("host", "kind").agg(F.abs(F.sum("score")).alias("gained"))
+        change = gained.agg(F.max("gained")).first()[0] or 0.0
     value = lambda kind: (F.sum(F.when(F.col("kind") == kind, F.col("score")).otherwise(0.0)) / (1 - damping)).alias(kind)
     return scores.groupBy("host").agg(value("trust"), value("distrust"))
 

@@ -19,6 +19,7 @@ from tablewright.streaming import frames as fs
 from tablewright.streaming.detect import score_batch, unmasked_by_camera, watch_masks
 from tablewright.streaming.models import publish, swap_scoring_result, swap_scoring_stream
 from tablewright.streaming.replay import arrival_chunks, replay
+from tablewright.streaming.sessions import record_frame_times, sessions_so_far
 
 # At least this many landing files, and more as the feed grows, so that each
 # micro-batch (two files) stays bounded.
@@ -76,6 +77,12 @@ def frame_stream_progress_job(spark, folder):
     return fs.progress_result(spark, root)
 
 
+def camera_sessions_job(spark: SparkSession, folder: str) -> DataFrame:
+    schema, chunks, root, landing, n_files = _landed(spark, folder, "camera_sessions")
+    for first, last in ((0, n_files // 2 - 1), (n_files // 2, None)):
+        replay(chunks, landing, first, last)
+        record_frame_times(spark, landing, schema, root)
+    return sessions_so_far(spark, root)
 
 
 def _mask_classifier(images: DataFrame, path: str, seed: int = 42) -> DataFrame:

@@ -129,7 +129,7 @@ def watch_masks(spark: SparkSession, landing: str, schema, root: str, classifier
     """Run the stream over what has landed, with the classifier saved at ``classifier_path``."""
     classifier = ImageClassifier.load(spark, classifier_path)
     stream = fs.read_frame_stream(spark, landing, schema)
-    fs._run(stream, lambda batch, batch_id: score_batch(spark, batch, root, batch_id, classifier), f"{root}/_checkpoints/watch")
+    fs.run_batches(stream, lambda batch, batch_id: score_batch(spark, batch, root, batch_id, classifier), f"{root}/_checkpoints/watch")
 
 
 def unmasked_by_camera(spark: SparkSession, root: str, label: str = "without_mask") -> DataFrame:

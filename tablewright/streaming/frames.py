@@ -91,7 +91,8 @@ def read_frame_stream(spark: SparkSession, landing: str, schema: T.StructType, f
     return with_event_times(stream)
 
 
-def _run(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str) -> None:
+def run_batches(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str) -> None:
+    """Pass all that has landed since the last run to ``handler``, one micro-batch at a time."""
     query = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
     if query.exception() is not None:
@@ -118,7 +119,7 @@ def ingest_frames(spark: SparkSession, landing: str, schema: T.StructType, root:
         finally:
             decoded.unpersist()
 
-    _run(read_frame_stream(spark, landing, schema, files_per_trigger), handle, f"{root}/_checkpoints/ingest")
+    run_batches(read_frame_stream(spark, landing, schema, files_per_trigger), handle, f"{root}/_checkpoints/ingest")
 
 
 def _read_sink(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
@@ -142,47 +143,51 @@ def dead_letters(spark: SparkSession, root: str) -> DataFrame:
     return _read_sink(spark, f"{root}/dead_letters", DEAD_COLUMNS).select("msg_id", "client_id", "frame_no", "received_at", "reason")
 
 
-def throttle_frames(
-    spark: SparkSession, landing: str, schema: T.StructType, root: str, period_ms: int = 200, files_per_trigger: int = 2
-) -> None:
-    """Keep the earliest frame of each client and ``period_ms`` event-time slot.
+def drop_late(spark: SparkSession, batch: DataFrame, batch_id: int, state: str) -> DataFrame:
+    """The frames of a micro-batch that are not late.
 
     A frame is late when its ``sent_at`` is more than 15 minutes before the
     largest ``sent_at`` received before it. Each micro-batch orders its rows by
     arrival and combines a running maximum (a window over the bounded batch)
-    with the maximum of all earlier batches, kept as one row per batch. Each
-    batch writes the earliest frame per (client, slot); the final result takes
+    with the maximum of all earlier batches, kept under ``state`` as one row per batch.
+    """
+    prior = None
+    if path_exists(spark, state):
+        prior = spark.read.parquet(state).where(F.col("batch_id") < batch_id).agg(F.max("max_sent")).first()[0]
+    # The batch is bounded by the files per trigger, so its arrival order is one window.
+    arrival = Window.orderBy("received_at", "msg_id").rowsBetween(Window.unboundedPreceding, -1)
+    seen = F.max("sent_at").over(arrival)
+    if prior is not None:
+        seen = F.greatest(seen, F.lit(prior))
+    batch.agg(F.max("sent_at").alias("max_sent")).withColumn("batch_id", F.lit(batch_id)).write.mode(
+        "overwrite"
+    ).parquet(f"{state}/batch_id={batch_id}")
+    oldest = F.col("seen_max") - F.expr(f"INTERVAL {int(LATE_AFTER.total_seconds())} SECONDS")
+    return batch.withColumn("seen_max", seen).where(F.col("seen_max").isNull() | (F.col("sent_at") >= oldest)).drop("seen_max")
+
+
+def throttle_frames(
+    spark: SparkSession, landing: str, schema: T.StructType, root: str, period_ms: int = 200, files_per_trigger: int = 2
+) -> None:
+    """Keep the earliest frame of each client and ``period_ms`` event-time slot; late frames don't count.
+
+    Each batch writes the earliest frame per (client, slot); the final result takes
     the earliest over batches.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        state = f"{root}/max_sent"
-        prior = None
-        if path_exists(spark, state):
-            prior = spark.read.parquet(state).where(F.col("batch_id") < batch_id).agg(F.max("max_sent")).first()[0]
-        # The batch is bounded by the files per trigger, so its arrival order is one window.
-        arrival = Window.orderBy("received_at", "msg_id").rowsBetween(Window.unboundedPreceding, -1)
-        seen = F.max("sent_at").over(arrival)
-        if prior is not None:
-            seen = F.greatest(seen, F.lit(prior))
-        marked = batch.select("msg_id", "client_id", "sent_at", "received_at").withColumn("seen_max", seen).persist()
+        rows = batch.select("msg_id", "client_id", "sent_at", "received_at").persist()
         try:
-            kept = marked.where(
-                F.col("seen_max").isNull() | (F.col("sent_at") >= F.col("seen_max") - F.expr(f"INTERVAL {int(LATE_AFTER.total_seconds())} SECONDS"))
-            )
             slot = F.floor(F.unix_micros("sent_at") / F.lit(period_ms * 1000)).cast("bigint")
-            kept.groupBy("client_id", slot.alias("slot")).agg(
+            drop_late(spark, rows, batch_id, f"{root}/max_sent").groupBy("client_id", slot.alias("slot")).agg(
                 F.min_by(F.struct("msg_id", "sent_at"), F.struct("sent_at", "msg_id")).alias("first")
             ).select("client_id", "slot", "first.msg_id", "first.sent_at").write.mode("overwrite").parquet(
                 f"{root}/candidates/batch_id={batch_id}"
             )
-            marked.agg(F.max("sent_at").alias("max_sent")).withColumn("batch_id", F.lit(batch_id)).write.mode(
-                "overwrite"
-            ).parquet(f"{state}/batch_id={batch_id}")
         finally:
-            marked.unpersist()
+            rows.unpersist()
 
-    _run(read_frame_stream(spark, landing, schema, files_per_trigger), handle, f"{root}/_checkpoints/throttle")
+    run_batches(read_frame_stream(spark, landing, schema, files_per_trigger), handle, f"{root}/_checkpoints/throttle")
 
 
 def throttle_result(spark: SparkSession, root: str, period_ms: int = 200) -> DataFrame:
@@ -206,7 +211,7 @@ def progress_frames(spark: SparkSession, landing: str, schema: T.StructType, roo
         batch.write.mode("overwrite").parquet(f"{root}/progress/batch_id={batch_id}")
 
     processed = decoded.select("client_id", "msg_id", "sent_at", F.size("faces").alias("n_faces"))
-    _run(processed, handle, f"{root}/_checkpoints/progress")
+    run_batches(processed, handle, f"{root}/_checkpoints/progress")
 
 
 def progress_result(spark: SparkSession, root: str) -> DataFrame:

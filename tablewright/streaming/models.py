@@ -62,7 +62,7 @@ def swap_scoring_stream(spark: SparkSession, landing: str, schema: T.StructType,
         classifier = ImageClassifier.load(spark, f"{registry}/version={version}") if version is not None else None
         score_batch(spark, batch, root, batch_id, classifier, version)
 
-    fs._run(fs.read_frame_stream(spark, landing, schema), handle, f"{root}/_checkpoints/swap")
+    fs.run_batches(fs.read_frame_stream(spark, landing, schema), handle, f"{root}/_checkpoints/swap")
 
 
 def swap_scoring_result(spark: SparkSession, root: str) -> DataFrame:

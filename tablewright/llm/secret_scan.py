@@ -23,9 +23,11 @@ CANDIDATE = "[A-Za-z0-9+/_=-]{20,}"
 WINDOW = 20
 #: Bits per character in a window of 20; random hex digits have about 3.3, random base-64 characters about 4.1.
 HEX_BITS, BASE64_BITS = 3.0, 3.8
-#: Harmless strings of these forms: words and paths of letters, UUIDs, rulers and padding.
+#: What addresses, paths and identifiers are made of: words in one case or capitalised, letters that stand alone, and
+#: numbers that end a part. A string with nothing else but separators is harmless.
+ORDINARY = "[A-Z]?[a-z]{2,}|[A-Z]{2,}|(?<![A-Za-z0-9])[A-Za-z](?![A-Za-z])|[0-9]++(?![A-Za-z])"
+#: Harmless strings of these forms: UUIDs, rulers and padding.
 ALLOWED = (
-    "^[A-Za-z]+([-_/=+][A-Za-z]*)*$",
     "^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$",
     "^[0-9+/_=-]+$",
 )
@@ -67,16 +69,26 @@ def find_spans(text: Column, pattern: str, rank: int, keep_group: int = 0, at_le
 
 
 def highest_entropy(value: Column, window: int = WINDOW) -> Column:
-    """Largest Shannon entropy, in bits per character, of the windows of ``value`` (0 if it is shorter)."""
-    letters = F.split(value, "")
+    """Largest Shannon entropy, in bits per character, of the windows of ``value`` (0 if it is shorter).
+
+    Each piece of 100 characters is read with the start of the next one, so that no
+    window is lost and the time grows with the length only.
+    """
+    pieces = f"(?s)(.{{1,100}})(?=(.{{0,{window - 1}}}))"
+    piece, ahead = (F.regexp_extract_all(value, F.lit(pieces), group) for group in (1, 2))
+    found = F.zip_with(piece, ahead, lambda a, b: _piece_entropy(F.concat(a, b), window))
+    return F.coalesce(F.array_max(found), F.lit(0.0))
+
+
+def _piece_entropy(value: Column, window: int) -> Column:
     weight = lambda n: F.when(n > 0, n * F.log2(n)).otherwise(0.0)
 
     def step(state, i):
         # What stays in the window while one character leaves and one enters.
-        staying = F.slice(letters, F.greatest(i - window + 1, F.lit(1)), F.least(i - 1, F.lit(window - 1)))
-        count = lambda letter: F.size(F.filter(staying, lambda x: x == letter)).cast("double")
-        leaves = F.when(i > window, count(F.get(letters, i - window - 1)))
-        enters = count(F.get(letters, i - 1))
+        staying = F.substring(value, F.greatest(i - window + 1, F.lit(1)), F.least(i - 1, F.lit(window - 1)))
+        count = lambda place: (F.length(staying) - F.length(F.replace(staying, F.substring(value, place, F.lit(1)), F.lit("")))).cast("double")
+        leaves = F.when(i > window, count(i - window))
+        enters = count(i)
         total = state["total"] - F.coalesce(weight(leaves + 1) - weight(leaves), F.lit(0.0)) + weight(enters + 1) - weight(enters)
         entropy = F.when(i >= window, F.log2(F.lit(float(window))) - total / window).otherwise(0.0)
         return F.struct(total.alias("total"), F.greatest(state["best"], entropy).alias("best"))
@@ -86,7 +98,7 @@ def highest_entropy(value: Column, window: int = WINDOW) -> Column:
 
 
 def _allowed(value: Column) -> Column:
-    allowed = F.lit(False)
+    allowed = F.rlike(F.regexp_replace(value, ORDINARY, ""), F.lit("^[-_/=+]*$"))
     for pattern in ALLOWED:
         allowed |= F.rlike(value, F.lit(pattern))
     return allowed
@@ -127,8 +139,8 @@ def scan(documents: DataFrame, text: str = "text", spans: str = "secrets") -> Da
     """Add ``spans``: every secret as (start, rank, stop, value), rank being the place of its kind in ``KINDS``.
 
     Places count code points, the stop excluded. Strings that only look random
-    never overlap a known form. A null or empty text
-    has none. All rows and other columns stay; an existing column ``spans`` is replaced.
+    never overlap a known form; keys of small letters alone pass for words. A null or empty text
+    has none, and very long ones are scanned whole. All rows and other columns stay; an existing column ``spans`` is replaced.
     """
     content = F.coalesce(F.col(text), F.lit(""))
     base = F.concat(find_spans(content, ASSIGN, 0, 1, 12), find_spans(content, ACCESS, 1), find_spans(content, HEX, 2))

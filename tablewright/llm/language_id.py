@@ -28,8 +28,7 @@ FAMILIES = {
     "turkic": ("tr", "az", "kk", "uz", "tk", "ky"),
     "indic": ("hi", "bn", "mr", "pa", "gu", "ur", "ne"),
 }
-#: Features, and labelled documents per language that the models are fitted on. Up to 1,000
-#: Spark cuts the ranked rows down before it shuffles them; beyond, all texts would move.
+#: Features, and labelled documents per language that the models are fitted on.
 FEATURES, SAMPLE = 2048, 1000
 _BLOCK = 1 << 20
 
@@ -60,22 +59,38 @@ def _fit(rows: DataFrame, one: list[str], other: list[str]) -> tuple[np.ndarray,
     return model.coefficients.toArray(), float(model.intercept)
 
 
+def pick_texts(known: DataFrame, sample: int) -> DataFrame:
+    """The ``sample`` different texts of each ``lang`` in ``known`` whose hashes come first (all, if fewer).
+
+    Counts by language and leading bits of the hash tell how far to read, so only hashes
+    near the limit are ranked, and only the chosen texts move between tasks.
+    """
+    hashed = known.select("lang", "text", F.xxhash64("text").alias("hash"))
+    different = hashed.select("lang", "hash").distinct().withColumn("bucket", F.shiftrightunsigned("hash", 52))
+    upto = F.sum("count").over(Window.partitionBy("lang").orderBy("bucket"))
+    counts = different.groupBy("lang", "bucket").count().withColumn("before", upto - F.col("count"))
+    last = counts.where(F.col("before") < sample).groupBy("lang").agg(F.max("bucket").alias("last"))
+    near = different.join(F.broadcast(last), "lang").where("bucket <= last")
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy("bucket", "hash"))
+    # At most `sample` rows for each language.
+    chosen = near.withColumn("rank", rank).where(F.col("rank") <= sample).select("lang", "hash")
+    return hashed.join(F.broadcast(chosen), ["lang", "hash"], "left_semi").groupBy("lang", "hash").agg(F.min("text").alias("text")).drop("hash")
+
+
 def train(labelled: DataFrame, text: str = "text", lang: str = "lang", sample: int = SAMPLE) -> dict:
-    """Fit the machines on at most ``sample`` documents with letters of each language, chosen by hash.
+    """Fit the machines on at most ``sample`` different texts with letters of each language, chosen by hash.
 
     Returns ``families`` (name to languages) and ``machines`` (pair of names to weights).
     """
     ensure_checkpoint_dir(labelled.sparkSession)
     known = labelled.where(F.col(lang).isNotNull() & F.rlike(text, F.lit(r"\p{L}"))).select(F.col(lang).alias("lang"), F.col(text).alias("text"))
-    order = Window.partitionBy("lang").orderBy("pick", "text")
-    picked = known.withColumn("pick", F.xxhash64("text")).withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= sample)
 
     def featurize(batches):
         for batch in batches:
             made = pa.array([features(t) for t in batch.column(1).to_pylist()], pa.list_(pa.float64()))
             yield pa.RecordBatch.from_arrays([batch.column(0), made], ["lang", "features"])
 
-    rows = picked.select("lang", "text").mapInArrow(featurize, "lang string, features array<double>")
+    rows = pick_texts(known, sample).mapInArrow(featurize, "lang string, features array<double>")
     # A bounded sample: a few partitions are enough for the fits.
     rows = rows.select("lang", array_to_vector("features").alias("features")).repartition(6).checkpoint()
     families: dict[str, list[str]] = {}

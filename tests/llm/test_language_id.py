@@ -1,6 +1,7 @@
-from tests.conftest import data_dir
+from pyspark.sql import functions as F
 
-from tablewright.llm.language_id import document_languages, predict, train
+from tablewright.llm.language_id import document_languages, pick_texts, predict, train
+from tests.conftest import data_dir
 
 
 def test_held_out_documents_are_recognised(spark):
@@ -19,3 +20,12 @@ def test_odd_texts_and_single_languages(spark):
     assert [got[i].lang_pred for i in range(1, 8)] == ["und", "und", "und", "de", "de", "de", "und"]
     assert {r.lang_pred for r in predict(docs, train(docs.limit(0))).collect()} == {"und"}
     assert predict(docs.limit(0), train(docs)).collect() == []
+
+
+def test_sample_is_the_different_texts_with_the_first_hashes(spark):
+    rows = [("a", f"text {i % 300}") for i in range(900)] + [("a", "copied text")] * 500 + [("b", "text 1"), ("b", "text 2"), ("b", "text 2")]
+    known = spark.createDataFrame(rows, "lang string, text string")
+    hashes = known.distinct().select("lang", "text", F.xxhash64("text").alias("hash")).collect()
+    for sample in (1, 40, 1000):
+        first = lambda lang: sorted((r.hash % 2**64, r.text) for r in hashes if r.lang == lang)[:sample]
+        assert sorted(map(tuple, pick_texts(known, sample).collect())) == sorted((lang, text) for lang in "ab" for _, text in first(lang))

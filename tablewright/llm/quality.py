@@ -27,6 +27,8 @@ COMMON_WORDS = 100
 MOST_CLASS_DISTANCE, MOST_WORD_DISTANCE = 0.3, 0.5
 #: Words that a text needs for its distances to mean something.
 LEAST_WORDS = 50
+#: Texts measured at a time, and distinct words that a task counts before it passes them on.
+_ROWS, _WORDS = 500, 50_000
 #: Character classes: upper case, other letters and marks, digits, punctuation, anything else.
 CLASSES = (r"\p{Lu}", r"\p{L}\p{M}&&[^\p{Lu}]", r"\p{N}", r"\p{P}&&[^#*%&]")
 
@@ -46,15 +48,27 @@ def _class_table() -> np.ndarray:
     return np.array([of(chr(i)) for i in range(0x10000)], np.uint8)
 
 
+def _slices(batches):
+    """The Arrow batches in parts of ``_ROWS`` rows, so that few texts are Python objects at a time."""
+    return (batch.slice(start, _ROWS) for batch in batches for start in range(0, batch.num_rows, _ROWS))
+
+
 def _count_words(batches):
-    """Words of each language with their counts, added up within every Arrow batch."""
-    for batch in batches:
-        counts = defaultdict(Counter)
-        for lang, text in zip(batch.column(0).to_pylist(), batch.column(1).cast(pa.binary()).to_pylist()):
-            counts[lang].update(text.split())
+    """Words of each language with their counts, added up until a task holds ``_WORDS`` of them."""
+    counts = defaultdict(Counter)
+
+    def added():
         for lang, words in counts.items():
             columns = [pa.array([lang] * len(words), pa.string()), pa.array(list(words), pa.binary()).cast(pa.string())]
             yield pa.RecordBatch.from_arrays([*columns, pa.array(list(words.values()), pa.int64())], ["lang", "word", "n"])
+        counts.clear()
+
+    for batch in _slices(batches):
+        for lang, text in zip(batch.column(0).to_pylist(), batch.column(1).cast(pa.binary()).to_pylist()):
+            counts[lang].update(text.split())
+        if sum(map(len, counts.values())) >= _WORDS:
+            yield from added()
+    yield from added()
 
 
 def language_references(documents: DataFrame, text: str = "text", lang: str = "lang", common: int = COMMON_WORDS) -> list[dict]:
@@ -166,17 +180,20 @@ def judge(documents: DataFrame, text: str = "text", lang: str = "lang") -> DataF
     names = [field.split()[0] for field in added.split(",")]
     rest = documents.drop(*names)
     rest_names = rest.columns
+    # The text travels once, unless its own column is among those replaced.
+    place = rest_names.index(text) if text in rest_names else len(rest_names)
+    sent = rest if text in rest_names else rest.select("*", documents[text].alias("_text"))
 
     def measure(batches):
-        for batch in batches:
-            texts = batch.column(batch.num_columns - 1).cast(pa.binary()).to_pylist()
+        for batch in _slices(batches):
+            texts = batch.column(place).cast(pa.binary()).to_pylist()
             rows = [shared.value(text or b"") for text in texts]
             kinds = [pa.int64()] * 5 + [pa.bool_(), pa.float64(), pa.float64(), pa.bool_()]
             columns = [pa.array(c, k) for c, k in zip(zip(*rows), kinds)] if rows else [pa.array([], k) for k in kinds]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], *columns], [*rest_names, *names])
+            yield pa.RecordBatch.from_arrays([*batch.columns[: len(rest_names)], *columns], [*rest_names, *names])
 
     schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in rest.schema.fields), added])
-    return rest.select("*", F.col(text).alias("_text")).mapInArrow(measure, schema)
+    return sent.mapInArrow(measure, schema)
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,6 +1,7 @@
 import numpy as np
+import pyarrow as pa
 
-from tablewright.llm.quality import CLASSES, divergence, document_quality, judge, language_references
+from tablewright.llm.quality import CLASSES, _count_words, divergence, document_quality, judge, language_references
 
 
 def test_distance():
@@ -33,3 +34,9 @@ def test_labelled_good_texts_stay_and_most_bad_ones_go(spark):
     rows = judged.join(labels, "doc_id").select("quality", "kept", "class_distance", "word_distance").collect()
     share = lambda q: np.mean([r.kept for r in rows if r.quality == q])
     assert share(1) > 0.995 and share(0) < 0.05, (share(0), share(1))
+
+
+def test_words_are_added_up_over_batches():
+    batch = pa.RecordBatch.from_pydict({"lang": ["en", "en"], "text": ["a b", "a"]})
+    rows = [r for part in _count_words(iter([batch, batch])) for r in part.to_pylist()]
+    assert rows == [{"lang": "en", "word": "a", "n": 4}, {"lang": "en", "word": "b", "n": 2}]

@@ -13,7 +13,8 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.plans.images.classifier import ImageClassifier, fit_logistic, labelled_features
+from tablewright.operators.partitions import in_parts
+from tablewright.plans.images.classifier import ROWS, ImageClassifier, fit_logistic, labelled_features
 from tablewright.session import read_table, run_folder
 from tablewright.streaming import frames as fs
 from tablewright.streaming.detect import score_batch, unmasked_by_camera, watch_masks
@@ -87,7 +88,7 @@ def camera_sessions_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def _mask_classifier(images: DataFrame, path: str, seed: int = 42) -> DataFrame:
     """Fit a mask classifier on the training images and save it; return its ``accuracy`` on the others and their ``majority`` share."""
-    spark, table = images.sparkSession, labelled_features(images, seed).persist()
+    spark, table = images.sparkSession, in_parts(labelled_features(images, seed), ROWS)
     model = fit_logistic(table)
     model.save(spark, f"{path}/classifier")
     kept_out = ImageClassifier.load(spark, f"{path}/classifier").with_features(table.where("split != 'train'"))
@@ -120,12 +121,18 @@ def frame_detect_masks_job(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{root}/detections").select("msg_id", "client_id", "frame_no", "count", "detections")
 
 
+def _save_mask_version(images: DataFrame, seed: int, path: str) -> None:
+    table = in_parts(labelled_features(images, seed), ROWS)
+    fit_logistic(table).save(images.sparkSession, path)
+    table.unpersist()
+
+
 def frame_swap_model_job(spark: SparkSession, folder: str) -> DataFrame:
     """Score the gate frames' stream while version 2 of the mask classifier, fitted on other images, is published halfway."""
     schema, chunks, root, landing, n_files = _landed(spark, folder, "frames_swap", "gate_frames")
     images = read_table(spark, folder, "image_samples")
     for version, (first, last) in enumerate(((0, n_files // 2 - 1), (n_files // 2, None)), 1):
-        publish(f"{root}/models", version, lambda path: fit_logistic(labelled_features(images, version)).save(spark, path))
+        publish(f"{root}/models", version, lambda path: _save_mask_version(images, version, path))
         replay(chunks, landing, first, last)
         swap_scoring_stream(spark, landing, schema, root, f"{root}/models")
     return swap_scoring_result(spark, root)

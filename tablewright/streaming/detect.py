@@ -15,6 +15,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablewright.operators.partitions import SLICE_ROWS
 from tablewright.plans.images.classifier import ImageClassifier
 from tablewright.session import remove_folder
 from tablewright.streaming import frames as fs
@@ -69,7 +70,7 @@ def read_pictures(images: DataFrame, folder: str) -> DataFrame:
 def _cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """One row for each face: its pixels as RGB, or grey if the picture is."""
     columns = ["msg_id", "place", "box", "pixels", "height", "width", "n_channels"]
-    for batch in batches:
+    for batch in (whole.iloc[start : start + SLICE_ROWS] for whole in batches for start in range(0, len(whole), SLICE_ROWS)):
         crops = []
         for msg_id, picture, boxes in zip(batch["msg_id"], batch["picture"], batch["boxes"]):
             pixels = np.frombuffer(picture["data"], np.uint8).reshape(picture["height"], picture["width"], picture["nChannels"])

@@ -3,12 +3,13 @@ import struct
 import zlib
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from tablewright.plans.frames import jobs
 from tablewright.plans.images.classifier import PIXELS, ImageClassifier, fit_logistic, labelled_features
-from tablewright.streaming.detect import score_batch, unmasked_by_camera
+from tablewright.streaming.detect import _cut, score_batch, unmasked_by_camera
 from tests.conftest import data_dir
 
 
@@ -71,3 +72,9 @@ def test_swap_records_versions(spark, folder):
     rows = jobs.frame_swap_model_job(spark, folder).collect()
     assert {r.model_version for r in rows} == {1, 2}
     assert len({r.msg_id for r in rows}) == len(rows) and sum(r["count"] for r in rows) > 0
+
+
+def test_faces_are_cut_out_in_small_batches():
+    picture = {"height": 2, "width": 2, "nChannels": 3, "data": bytes(12)}
+    frames = pd.DataFrame({"msg_id": range(600), "picture": [picture] * 600, "boxes": [[{"x": 0, "y": 0, "w": 1, "h": 2}]] * 600})
+    assert [len(part) for part in _cut(iter([frames]))] == [256, 256, 88]

@@ -13,12 +13,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tablewright.operators.metrics import argmax_label, categorical_log_loss
+from tablewright.operators.partitions import in_parts
 from tablewright.operators.splits import stratified_split
 from tablewright.plans.audio.mfcc import mfcc
 from tablewright.session import read_table, run_folder
 
 #: Strengths of regularisation that are tried.
 PENALTIES = (0.001, 0.01, 0.1, 1.0)
+#: Clips in a partition while classifiers are fitted: about 20 MB of features.
+ROWS = 20_000
 
 
 @F.pandas_udf(T.ArrayType(T.DoubleType()))
@@ -64,7 +67,7 @@ def classify_clips(spark: SparkSession, clips: DataFrame, root: str, seed: int =
     classes = [r.class_name for r in train_ids.select("class_name").distinct().orderBy("class_name").collect()]
     label = (F.array_position(F.lit(classes), F.col("class_name")) - 1).cast("double")
     placed = parts.select("clip_id", "split").join(inner.select("clip_id", F.col("split").alias("inner")), "clip_id", "left")
-    rows = table.join(placed, "clip_id", "left").withColumn("label", label).persist()
+    rows = in_parts(table.join(placed, "clip_id", "left").withColumn("label", label), ROWS)
 
     def fit(train: DataFrame, penalty: float) -> PipelineModel:
         scaler = StandardScaler(inputCol="raw", outputCol="features", withMean=True)

@@ -31,7 +31,9 @@ def test_coefficients_follow_their_definition(length):
     assert np.allclose(mfcc(x, 8000).mean(axis=1), _slow_coefficients(x, 8000), atol=1e-6)
 
 
-def test_classifier_beats_the_majority_and_labels_the_rest(spark, folder, tmp_path):
+def test_classifier_beats_the_majority_and_labels_the_rest(spark, folder, tmp_path, monkeypatch):
+    parts, cut = [], sentiment.in_parts
+    monkeypatch.setattr(sentiment, "in_parts", lambda *a: parts.append(cut(*a)) or parts[-1])
     clips = spark.read.parquet(f"{folder}/audio_clips.parquet")
     odd = spark.createDataFrame([(-1, "x", "Neutral", 8000, None), (-2, "y", None, 8000, bytearray(b"")), (-3, "z", None, 8000, bytearray(b"\x01\x00"))], clips.schema)
     rows = {r.clip_id: r for r in sentiment.classify_clips(spark, clips.union(odd), str(tmp_path)).collect()}
@@ -45,3 +47,4 @@ def test_classifier_beats_the_majority_and_labels_the_rest(spark, folder, tmp_pa
     assert report.accuracy > report.majority and 0 < report.log_loss < 5
     assert all(1 / 3 <= r.probability <= 1 for r in rows.values())
     assert {-1, -2} < {r.clip_id for r in spark.read.parquet(f"{tmp_path}/unusable").collect()}
+    assert [p.rdd.getNumPartitions() for p in parts] == [1]

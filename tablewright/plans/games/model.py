@@ -11,7 +11,6 @@ on every labelled game.
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 
 from pyspark.ml.feature import VectorAssembler
@@ -21,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablewright.functions.numeric import clip
+from tablewright.operators.partitions import in_parts
 from tablewright.plans.games.features import (
     FEATURES,
     LABEL,
@@ -50,7 +50,7 @@ class BoostSettings:
     min_rows_per_leaf: int = 20
     seed: int = 7
     # Training rows per partition; small training sets fit in one task.
-    rows_per_partition: int = 200_000
+    rows_per_partition: int = 20_000
     # Rounds between reliable checkpoints of the boosting state: a lost
     # executor recomputes at most this many rounds.
     checkpoint_interval: int = 10
@@ -99,12 +99,6 @@ def _regressor(s: BoostSettings, rounds: int) -> GBTRegressor:
     )
 
 
-def sized(df: DataFrame, s: BoostSettings) -> DataFrame:
-    """``df`` in partitions of about ``rows_per_partition`` rows, kept for the fitting passes."""
-    n = df.count()
-    return df.repartition(max(1, math.ceil(n / s.rows_per_partition))).persist()
-
-
 def best_round(train: DataFrame, validation: DataFrame, s: BoostSettings) -> tuple[int, GBTRegressionModel]:
     """Rounds with the lowest validation RMSE, grown until ``patience`` rounds bring no gain.
 
@@ -114,7 +108,7 @@ def best_round(train: DataFrame, validation: DataFrame, s: BoostSettings) -> tup
     best number of rounds and the last model fitted on ``train``.
     """
     rounds = min(s.patience + 1, s.max_rounds)
-    train = sized(train, s)
+    train = in_parts(train, s.rows_per_partition)
     while True:
         model = _regressor(s, rounds).fit(train)
         losses = model.evaluateEachIteration(validation, "squared")
@@ -140,7 +134,7 @@ def fit_rating_model(games: DataFrame, s: BoostSettings | None = None) -> Rating
     train = known.where(F.col("split") == "train")
     validation = known.where(F.col("split") == "validation")
     rounds, _ = best_round(train, validation, s)
-    everything = sized(known, s)
+    everything = in_parts(known, s.rows_per_partition)
     final = _regressor(s, rounds).fit(everything)
     everything.unpersist()
     return RatingModel(rounds, final, table)
@@ -173,7 +167,7 @@ def game_rating_rmse(games: DataFrame, s: BoostSettings | None = None) -> DataFr
         train = known.where(F.col("split") == "train")
         validation = known.where(F.col("split") == "validation")
         rounds, _ = best_round(train, validation, s)
-        fit_rows = sized(train, s)
+        fit_rows = in_parts(train, s.rows_per_partition)
         model = _regressor(s, rounds).fit(fit_rows)
         fit_rows.unpersist()
         mean = train.agg(F.avg("label")).first()[0]

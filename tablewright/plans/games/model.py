@@ -11,6 +11,7 @@ on every labelled game.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.feature import VectorAssembler
@@ -99,24 +100,36 @@ def _regressor(s: BoostSettings, rounds: int) -> GBTRegressor:
     )
 
 
+def stopping_round(losses: Sequence[float], patience: int) -> tuple[int, bool]:
+    """The round (from 1) with the lowest loss before ``patience`` rounds bring no gain, and whether they were reached."""
+    best = 0
+    for i, loss in enumerate(losses):
+        if loss < losses[best]:
+            best = i
+        elif i - best >= patience:
+            return best + 1, True
+    return best + 1, False
+
+
 def best_round(train: DataFrame, validation: DataFrame, s: BoostSettings) -> tuple[int, GBTRegressionModel]:
     """Rounds with the lowest validation RMSE, grown until ``patience`` rounds bring no gain.
 
     Each round's row sample is seeded by the round number, so a longer refit
-    repeats the earlier rounds exactly; every stage grows the ensemble only to
-    ``best + patience`` rounds, the least that can confirm the stop. Returns the
-    best number of rounds and the last model fitted on ``train``.
+    repeats the earlier rounds exactly. A stage grows the ensemble to ``best + patience``
+    rounds, the least that can confirm the stop, or by half if that is more, so that all
+    stages together cost a few times the last one. Returns the best number of
+    rounds and the last model fitted on ``train``.
     """
     rounds = min(s.patience + 1, s.max_rounds)
     train = in_parts(train, s.rows_per_partition)
     while True:
         model = _regressor(s, rounds).fit(train)
         losses = model.evaluateEachIteration(validation, "squared")
-        best = min(range(len(losses)), key=lambda i: (losses[i], i)) + 1
-        if rounds >= s.max_rounds or rounds - best >= s.patience:
+        best, stopped = stopping_round(losses, s.patience)
+        if rounds >= s.max_rounds or stopped:
             train.unpersist()
             return best, model
-        rounds = min(best + s.patience, s.max_rounds)
+        rounds = min(max(best + s.patience, rounds * 3 // 2), s.max_rounds)
 
 
 @dataclass
